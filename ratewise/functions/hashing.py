@@ -1,0 +1,51 @@
+"""Hashed term buckets, as MLlib's ``HashingTF`` assigns them.
+
+``HashingTF`` puts a term in bucket ``murmur3_x86_32(utf8(term), seed=42) mod
+n``, made non-negative.  Spark SQL's ``hash()`` uses a different tail rule, so
+it cannot stand in; this helper reproduces the standard hash for the report
+that lists each row's buckets without building 262,144-wide vectors.
+"""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+# The seed MLlib's HashingTF uses, and its default number of buckets.
+HASHING_SEED = 42
+DEFAULT_NUM_FEATURES = 1 << 18
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _mix(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = ((k << 15) | (k >> 17)) & _MASK
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASHING_SEED) -> int:
+    """Standard 32-bit MurmurHash3 (x86) of ``data``, as a signed integer."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        h ^= _mix(int.from_bytes(data[i : i + 4], "little"))
+        h = ((h << 13) | (h >> 19)) & _MASK
+        h = (h * 5 + 0xE6546B64) & _MASK
+    if n % 4:
+        h ^= _mix(int.from_bytes(data[full:], "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+@lru_cache(maxsize=200_000)
+def term_bucket(term: str, num_features: int = DEFAULT_NUM_FEATURES) -> int:
+    """The HashingTF bucket of one term."""
+    return murmur3_32(term.encode("utf-8")) % num_features
