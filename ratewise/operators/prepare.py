@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ratewise.functions.hashing import term_bucket
 from ratewise.functions.stemmer import stem
 from ratewise.functions.text import word_tokens, without_stop_words
 
@@ -62,3 +63,18 @@ class TextPreparer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         return dataset.withColumn(
             self.getOutputCol(), prepared_tokens(F.col(self.getInputCol()))
         )
+
+
+@pandas_udf("struct<buckets:array<int>,counts:array<double>>")
+def hashed_term_counts(tokens: pd.Series) -> pd.DataFrame:
+    """Each token list as sorted distinct HashingTF buckets and their term counts."""
+    buckets, counts = [], []
+    for ts in tokens:
+        tally: dict[int, float] = {}
+        for t in [] if ts is None else ts:
+            b = term_bucket(t)
+            tally[b] = tally.get(b, 0.0) + 1.0
+        keys = sorted(tally)
+        buckets.append(keys)
+        counts.append([tally[k] for k in keys])
+    return pd.DataFrame({"buckets": buckets, "counts": counts})
