@@ -111,7 +111,10 @@ def run_cycle(
     train_index = times.TRAIN_INDEX_PREFIX + date if date else None
     predict_index = times.PREDICT_INDEX_PREFIX + date if date else None
     train, test = split_and_prepare(rows)
-    fitted = (recipe or model.rating_recipe()).fit(train)
+    # A file closes at about 10 MiB, so its training part fits one task.
+    # Fitting on one partition keeps a single gradient buffer (classes x
+    # 262,144 doubles) per cycle instead of one per split of the table scan.
+    fitted = (recipe or model.rating_recipe()).fit(train.repartition(1))
     model.save_model(fitted, f"{work}/models/{version}")
 
     scored = model.predict_ratings(fitted, test)
@@ -167,6 +170,19 @@ def read_registry(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/registry")
 
 
+# L-BFGS keeps ten correction pairs plus a few working vectors, each one
+# coefficient matrix wide, on the driver while a fit runs.
+_DRIVER_VECTORS_PER_FIT = 26
+_MAX_LABELS = 6
+
+
+def fit_slots(spark: SparkSession, wanted: int, num_features: int = model.DEFAULT_NUM_FEATURES) -> int:
+    """How many cycles may fit at once within half of the driver's heap."""
+    heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+    per_fit = _DRIVER_VECTORS_PER_FIT * _MAX_LABELS * (num_features + 1) * 8
+    return max(1, min(wanted, heap // 2 // per_fit))
+
+
 def train_each_file(
     spark: SparkSession,
     reviews: DataFrame,
@@ -179,7 +195,8 @@ def train_each_file(
 
     Files are taken in order of their flush epoch; each cycle's parent is the
     previous file's version.  Cycles are independent Spark jobs, run a few at
-    a time so small files keep the cluster busy.
+    a time so small files keep the cluster busy; how many at once is bounded
+    by the driver heap that their optimizer state needs.
     """
     files = files_in_order(reviews)
     versions = [version_name(p) for p in files]
@@ -190,7 +207,7 @@ def train_each_file(
         recipe = recipe_factory() if recipe_factory else None
         return run_cycle(spark, rows, files[i], now, work, versions[i], parents[i], recipe)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_slots(spark, parallelism)) as pool:
         list(pool.map(one, range(len(files))))
     return read_registry(spark, work)
 
