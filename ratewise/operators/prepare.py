@@ -16,13 +16,14 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from ratewise.functions.hashing import term_bucket
 from ratewise.functions.stemmer import stem
 from ratewise.functions.text import word_tokens, without_stop_words
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def stem_token_arrays(tokens: pd.Series) -> pd.Series:
     """Porter2 stems of each token array, same order and length."""
     return tokens.map(lambda ts: [] if ts is None else [stem(t) for t in ts])
@@ -65,7 +66,11 @@ class TextPreparer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         )
 
 
-@pandas_udf("struct<buckets:array<int>,counts:array<double>>")
+@pandas_udf(
+    StructType(
+        [StructField("buckets", ArrayType(IntegerType())), StructField("counts", ArrayType(DoubleType()))]
+    )
+)
 def hashed_term_counts(tokens: pd.Series) -> pd.DataFrame:
     """Each token list as sorted distinct HashingTF buckets and their term counts."""
     buckets, counts = [], []
