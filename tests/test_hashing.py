@@ -1,0 +1,20 @@
+"""The hashed term report agrees with MLlib's HashingTF."""
+
+from pyspark.ml.feature import HashingTF
+
+from ratewise.functions.hashing import term_bucket
+from ratewise.operators import prepare
+
+
+def test_buckets_match_hashingtf(spark):
+    docs = [["love", "love", "batteri"], [], ["naïve", "日本", "a" * 40], ["x"]]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, process array<string>")
+    vectors = {r["id"]: r["f"] for r in HashingTF(inputCol="process", outputCol="f").transform(df).collect()}
+    counted = {
+        r["id"]: r["h"] for r in df.select("id", prepare.hashed_term_counts("process").alias("h")).collect()
+    }
+    for i, d in enumerate(docs):
+        v = vectors[i]
+        assert list(counted[i]["buckets"]) == [int(x) for x in v.indices]
+        assert list(counted[i]["counts"]) == list(v.values)
+        assert sorted({term_bucket(t) for t in d}) == [int(x) for x in v.indices]
