@@ -13,7 +13,7 @@ from ratewise.operators import model, training
 from ratewise.plans.common import ARCHIVE_ROOT, JOB_NOW, table, table_path
 from ratewise.schemas import MESSAGE_SCHEMA
 from ratewise.sources import storage
-from ratewise.streaming import review_stream
+from ratewise.streaming import retrain, review_stream
 
 
 def read_review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,12 @@ def archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "title", "rating", "content", "category", "asin", "price",
         "crawled_timestamp", "file_path",
     )
+
+
+def retrain_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training service over the file-event topic: one cycle per event, in order."""
+    reviews = table(spark, data_dir, "archived_reviews")
+    work = storage.work_dir(spark, "retrain")
+    return retrain.retrain_stream(
+        spark, table_path(data_dir, "file_events"), reviews, work, f"{work}/checkpoint", JOB_NOW
+    ).select("partition", "offset", "path", "status", "version_no", "parent_no", "n_rows", "f1")
