@@ -8,8 +8,11 @@ same checkpoint would read only records added since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratewise.operators import model, training
+from ratewise.functions import times
+
+from ratewise.operators import metrics, model, training
 from ratewise.plans.common import ARCHIVE_ROOT, JOB_NOW, table, table_path
 from ratewise.schemas import MESSAGE_SCHEMA
 from ratewise.sources import storage
@@ -77,3 +80,43 @@ def retrain_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrain.retrain_stream(
         spark, table_path(data_dir, "file_events"), reviews, work, f"{work}/checkpoint", JOB_NOW
     ).select("partition", "offset", "path", "status", "version_no", "parent_no", "n_rows", "f1")
+
+
+def review_stream_to_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole system in one run: review topic to archive files, file events,
+    one training cycle per event, and the daily training and prediction indices.
+
+    The archive service consumes the review topic; the training service then
+    consumes the file events that the archive service published, reading
+    each announced file's records.  The result is one row per daily index
+    date: files trained, documents each index received and their pooled
+    weighted F1.
+    """
+    table(spark, data_dir, "review_log")
+    work = storage.work_dir(spark, "whole-system")
+    topic = table_path(data_dir, "review_log")
+    review_stream.archive_stream(spark, topic, f"{work}/archive", f"{work}/archive-ckpt", JOB_NOW, ARCHIVE_ROOT)
+    archived = spark.read.parquet(f"{work}/archive/records")
+    events = f"{work}/archive/file_events"
+    status = retrain.retrain_stream(spark, events, archived, f"{work}/training", f"{work}/training-ckpt", JOB_NOW)
+    train_docs, pred_docs = training.exported_documents(spark, f"{work}/training")
+    day = F.substring_index("index_name", ".", -1).alias("batch_date")
+    n_train = train_docs.groupBy(day).agg(F.count(F.lit(1)).alias("n_train_docs"))
+    quality = metrics.weighted_f1(pred_docs.withColumn("batch_date", day), by=["batch_date"], label="rating")
+    quality = quality.withColumnRenamed("n_rows", "n_predict_docs")
+    trained = status.filter(F.col("status") == "trained")
+    files = trained.groupBy(times.batch_date(F.col("path")).alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows")
+    )
+    return (
+        files.join(n_train, "batch_date", "left")
+        .join(quality, "batch_date", "left")
+        .select(
+            "batch_date",
+            "n_files",
+            "n_rows",
+            F.coalesce("n_train_docs", F.lit(0)).alias("n_train_docs"),
+            F.coalesce("n_predict_docs", F.lit(0)).alias("n_predict_docs"),
+            "weighted_f1",
+        )
+    )
