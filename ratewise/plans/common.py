@@ -58,3 +58,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def named_sql(path: str) -> dict[str, str]:
+    """Statements of a ``.sql`` file, keyed by their ``-- name:`` line."""
+    out: dict[str, str] = {}
+    with open(path, encoding="utf-8") as fh:
+        for chunk in fh.read().split("-- name:")[1:]:
+            name, _, body = chunk.partition("\n")
+            out[name.strip()] = body.strip().rstrip(";")
+    return out
