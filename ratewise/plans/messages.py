@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import messages
-from ratewise.plans.common import JOB_NOW, table
+from ratewise.plans.common import JOB_NOW, named_sql, table
 from ratewise.sources import storage
 
 
@@ -40,3 +42,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and distinct values per quarantine reason."""
     return messages.quarantine_reason_counts(table(spark, data_dir, "review_log"))
+
+
+# Reference SQL of the message jobs, over the stored tables as views.
+MESSAGE_SQL = named_sql(os.path.join(os.path.dirname(os.path.abspath(__file__)), "messages.sql"))
