@@ -49,3 +49,27 @@ group by a.file_path;
 select e.partition, e."offset", try(decode(e.value)) as path
 from file_events e
 where not exists (select 1 from archived_reviews a where a.file_path = try(decode(e.value)));
+
+-- name: format_crawl_times
+-- Each distinct crawl time (the job clock 1775001600 where missing) as UTC document time text.
+select distinct coalesce(crawled_timestamp, 1775001600) as crawled_timestamp,
+       strftime(make_timestamp(coalesce(crawled_timestamp, 1775001600) * 1000000), '%Y-%m-%dT%H:%M:%S.000+0000')
+         as crawled_text
+from archived_reviews;
+
+-- name: crawl_date_vs_file_date
+-- Per archive file: reviews crawled before, on and after the file's batch date (UTC).
+with dated as (
+  select file_path, crawled_timestamp,
+         cast(make_timestamp(cast(nullif(regexp_extract(regexp_extract(file_path, '[^/]*$'), '[0-9]{10}'), '')
+                                  as bigint) * 1000000) as date) as file_day,
+         cast(make_timestamp(crawled_timestamp * 1000000) as date) as crawl_day
+  from archived_reviews)
+select file_path, strftime(any_value(file_day), '%m-%d-%Y') as batch_date, count(*) as n_rows,
+       count(crawled_timestamp) as n_timed,
+       count(*) filter (where crawl_day < file_day) as n_earlier,
+       count(*) filter (where crawl_day > file_day) as n_later,
+       count(crawled_timestamp) - count(*) filter (where crawl_day < file_day)
+         - count(*) filter (where crawl_day > file_day) as n_same
+from dated
+group by file_path;
