@@ -39,6 +39,22 @@ def rating_label(rating: Column) -> Column:
     return rating.try_cast("int")
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """``df`` over every core when its scan yields fewer splits than cores.
+
+    Stemming runs in Python workers, one per partition; a small table stored
+    in a couple of row groups would otherwise stem on a couple of cores.  A
+    large table already has more splits than cores and is left as it is, so
+    no shuffle is added at scale.  Model fits are not spread: every partition
+    of a fit ships a dense gradient (classes x 262,144 doubles) per
+    optimizer step, so a small table fits faster on few partitions.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def preprocess_reviews(df: DataFrame, content: str = "content", out: str = "process") -> DataFrame:
     """Every row with ``rating`` as its integer label and ``process`` tokens."""
     prepared = df.withColumn(out, prepared_tokens(F.col(content)))

@@ -40,7 +40,7 @@ def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with its integer label and prepared tokens."""
-    return prepare.preprocess_reviews(_archive(spark, data_dir))
+    return prepare.preprocess_reviews(prepare.spread_for_python(_archive(spark, data_dir)))
 
 
 def whitespace_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def score_pending_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = model.train(model.rating_recipe(), train)
     path = model.save_model(fitted, storage.work_dir(spark, "models") + "/" + training.VERSION_PREFIX + "_pending")
     loaded = model.load_model(path)
-    comments = prepare.preprocess_reviews(table(spark, data_dir, "pending_comments"))
+    comments = prepare.preprocess_reviews(prepare.spread_for_python(table(spark, data_dir, "pending_comments")))
     return model.predict_ratings(loaded, comments).select("comment_id", "prediction")
 
 
