@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import crawl, messages
-from ratewise.plans.common import JOB_NOW, table
+from ratewise.plans.common import JOB_NOW, named_sql, table
 from ratewise.schemas import REVIEW_TOPIC
 from ratewise.sources import storage, topics
 
@@ -147,3 +149,7 @@ def write_review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_dir = storage.work_dir(spark, "review-topic")
     topics.append_messages(spark, values, topic_dir, REVIEW_TOPIC)
     return topics.read_topic(spark, topic_dir).select("key", "value", "topic", "partition", "offset")
+
+
+# Reference SQL of the crawl jobs that need no page parsing.
+CRAWL_SQL = named_sql(os.path.join(os.path.dirname(os.path.abspath(__file__)), "crawl.sql"))
