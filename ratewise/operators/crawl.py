@@ -125,8 +125,9 @@ def _review_parser(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _parse(fetches: DataFrame, key: str, marker: str, parser, block_type) -> DataFrame:
     cols = [*_FETCH_KEYS, key]
     # A page without the block marker anywhere cannot hold a block: it reaches
-    # the parser as NULL and costs no parse.
-    html = F.when(F.instr(F.col("html"), marker) > 0, F.col("html"))
+    # the parser as NULL and costs no parse.  Attribute names are not case
+    # sensitive in HTML, so neither is the test.
+    html = F.when(F.col("html").rlike("(?i)" + marker), F.col("html"))
     src = fetches.select(*cols, html.alias("html"))
     schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]

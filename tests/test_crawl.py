@@ -16,7 +16,7 @@ LISTING = """<html><body>
 <div data-asin="A1"><span class="a-price"><span>$1,299.00</span><span>$5</span></span></div>
 <div data-asin=""><span class="a-price"><span>$3</span></span></div>
 <div data-asin="A2"><span class="a-price a-text-price"><span>$9.99</span></span></div>
-<div data-asin="A1"><span class="a-price"><span> $ 12.50 </span></span></div>
+<DIV DATA-ASIN="A1"><span class="a-price"><span> $ 12.50 </span></span></DIV>
 </body></html>"""
 
 
@@ -26,18 +26,22 @@ def test_first_usable_listing_and_products(spark):
         (2, 7, "Books", 2, 2, "u", TS, 200, LISTING),
         (3, 7, "Books", 2, 3, "u", TS, 200, LISTING),
         (4, 7, "Books", 3, 1, "u", TS, 200, None),
+        (5, 7, "Books", 4, 1, "u", TS, 200, '<div Data-Asin="B9"></div>'),
     ]
     fetches = spark.createDataFrame(rows, FETCH)
     pages = crawl.listing_pages(fetches)
     chosen = {(r["page"]): r for r in pages.collect()}
     assert chosen[2]["fetch_id"] == 2
-    products = crawl.extract_products(pages).orderBy("pos").collect()
+    assert chosen[4]["fetch_id"] == 5
+    products = crawl.extract_products(pages).filter("page = 2").orderBy("pos").collect()
     assert [(r["pos"], r["asin"], r["price_text"]) for r in products] == [
         (1, "A1", "1,299.00"),
         (2, "A2", None),
         (3, "A1", "12.50"),
     ]
-    prices = {r["pos"]: r["price"] for r in crawl.listing_prices(crawl.extract_products(pages)).collect()}
+    prices = {
+        r["pos"]: r["price"] for r in crawl.listing_prices(crawl.extract_products(pages)).filter("page = 2").collect()
+    }
     assert prices == {1: 1299.0, 2: None, 3: 12.5}
 
 
