@@ -183,6 +183,17 @@ def fit_slots(spark: SparkSession, wanted: int, num_features: int = model.DEFAUL
     return max(1, min(wanted, heap // 2 // per_fit))
 
 
+def stage_by_file(reviews: DataFrame, staging: str) -> DataFrame:
+    """The archive written once with one folder per file, read back.
+
+    A cycle then reads its file's rows by partition pruning instead of
+    scanning the whole archive, so N cycles cost one pass plus N small reads
+    rather than N full scans.  The write also cuts the lineage of the input.
+    """
+    reviews.repartition("file_path").write.mode("overwrite").partitionBy("file_path").parquet(staging)
+    return reviews.sparkSession.read.parquet(staging)
+
+
 def train_each_file(
     spark: SparkSession,
     reviews: DataFrame,
@@ -198,6 +209,7 @@ def train_each_file(
     a time so small files keep the cluster busy; how many at once is bounded
     by the driver heap that their optimizer state needs.
     """
+    reviews = stage_by_file(reviews, f"{work}/by_file")
     files = files_in_order(reviews)
     versions = [version_name(p) for p in files]
     parents = [None, *versions[:-1]]

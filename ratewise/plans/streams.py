@@ -75,8 +75,8 @@ def archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training service over the file-event topic: one cycle per event, in order."""
-    reviews = table(spark, data_dir, "archived_reviews")
     work = storage.work_dir(spark, "retrain")
+    reviews = training.stage_by_file(table(spark, data_dir, "archived_reviews"), f"{work}/by_file")
     return retrain.retrain_stream(
         spark, table_path(data_dir, "file_events"), reviews, work, f"{work}/checkpoint", JOB_NOW
     ).select("partition", "offset", "path", "status", "version_no", "parent_no", "n_rows", "f1")
