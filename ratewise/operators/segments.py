@@ -116,7 +116,8 @@ def place_by_flush_time(spark: SparkSession, reviews: DataFrame, out_dir: str, n
     """Write each archive file's rows under the dated folder of its flush time.
 
     The date is the flush time in the file name, not the crawl time.  All
-    files are written by one job, each by a single task, under
+    files are written by one job, with no shuffle by file (a large file
+    spans several part files of its folder), under
     ``out_dir/year=Y/month=M/day=D/file_name=<name>`` so date filters prune
     folders.  The result lists each file with its archive path
     ``<root>/<Y>/<M>/<D>/reviews.<epoch>.avro`` and its row count.
@@ -134,8 +135,7 @@ def place_by_flush_time(spark: SparkSession, reviews: DataFrame, out_dir: str, n
         times.file_name(target).alias("file_name"),
     ).filter(F.col("file_name").isNotNull())
     (
-        dated.repartition("file_name")
-        .write.format(AVRO_FORMAT)
+        dated.write.format(AVRO_FORMAT)
         .option("avroSchema", REVIEW_AVRO_SCHEMA)
         .partitionBy("year", "month", "day", "file_name")
         .mode("overwrite")

@@ -30,6 +30,9 @@ from ratewise.functions import times
 from ratewise.operators import metrics, model, prepare, split
 from ratewise.sources import exports
 
+# Training rows per partition of one cycle's fit.
+FIT_ROWS_PER_PARTITION = 200_000
+
 # Version names: multi-class_<flush time yyyyMMddHHmmss>_<file id>.
 VERSION_PREFIX = "multi-class"
 
@@ -111,10 +114,12 @@ def run_cycle(
     train_index = times.TRAIN_INDEX_PREFIX + date if date else None
     predict_index = times.PREDICT_INDEX_PREFIX + date if date else None
     train, test = split_and_prepare(rows)
-    # A file closes at about 10 MiB, so its training part fits one task.
-    # Fitting on one partition keeps a single gradient buffer (classes x
-    # 262,144 doubles) per cycle instead of one per split of the table scan.
-    fitted = (recipe or model.rating_recipe()).fit(train.repartition(1))
+    # A file closes at about 10 MiB (some 20,000 reviews), so its training
+    # part usually fits one task; few partitions keep few gradient buffers
+    # (classes x 262,144 doubles each) per optimizer step.  A file that is
+    # larger than that gets one partition per FIT_ROWS_PER_PARTITION rows.
+    n_fit = max(1, -(-train.count() // FIT_ROWS_PER_PARTITION))
+    fitted = (recipe or model.rating_recipe()).fit(train.repartition(n_fit))
     model.save_model(fitted, f"{work}/models/{version}")
 
     scored = model.predict_ratings(fitted, test)
@@ -190,7 +195,9 @@ def stage_by_file(reviews: DataFrame, staging: str) -> DataFrame:
     scanning the whole archive, so N cycles cost one pass plus N small reads
     rather than N full scans.  The write also cuts the lineage of the input.
     """
-    reviews.repartition("file_path").write.mode("overwrite").partitionBy("file_path").parquet(staging)
+    # No shuffle by file: each task writes the files it holds, so one large
+    # file is spread over the tasks that read it instead of landing in one.
+    reviews.write.mode("overwrite").partitionBy("file_path").parquet(staging)
     return reviews.sparkSession.read.parquet(staging)
 
 
