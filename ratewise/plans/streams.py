@@ -24,7 +24,8 @@ def read_review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     table(spark, data_dir, "review_log")
     work = storage.work_dir(spark, "review-topic")
     review_stream.copy_topic(spark, table_path(data_dir, "review_log"), f"{work}/records", f"{work}/checkpoint")
-    return review_stream.read_batches(spark, f"{work}/records").select(*MESSAGE_SCHEMA.fieldNames())
+    records = review_stream.read_batches(spark, f"{work}/records", review_stream.no_messages(spark))
+    return records.select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def read_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
