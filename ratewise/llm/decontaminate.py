@@ -56,10 +56,13 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: in
     return mixed(keys ^ np.uint64(walk))
 
 
-def edit_distance(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
-    """Fewest word edits between ``one`` and a prefix of ``other``, and the shortest such prefix."""
-    row = np.arange(len(other) + 1)
+def edit_distance(one: np.ndarray, other: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
+    """Fewest word edits between ``one`` and a part of ``other``, and the first end of such a part.
+
+    The part begins where ``other`` does, or ``anywhere``.
+    """
     steps = np.arange(len(other) + 1)
+    row = np.zeros_like(steps) if anywhere else steps
     for k, word in enumerate(one, 1):
         change = np.minimum(row[:-1] + (other != word), row[1:] + 1)
         row = np.minimum.accumulate(np.concatenate([[k], change]) - steps) + steps
@@ -138,15 +141,16 @@ class Items:
         words, starts = normal_words(texts)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, item, at in self.candidates(words, starts).tolist():
-            slack = int(self.allowed[item])
-            begin, size = max(at - slack, starts[row]), int(self.sizes[item])
-            for first in range(int(begin), at + slack + 1):
-                known = best.get((row, item))
-                if known and known[0] == 0:
-                    break
-                edits, length = edit_distance(self.words[item], words[first : min(first + size + slack, starts[row + 1])])
-                if edits <= slack and (known is None or (edits, first) < known[:2]):
-                    best[row, item] = (edits, first, length)
+            slack, size = int(self.allowed[item]), int(self.sizes[item])
+            known = best.get((row, item))
+            if known and (known[0] == 0 or abs(at - known[1]) <= slack):
+                continue
+            first = max(at - slack, int(starts[row]))
+            window = words[first : min(at + size + slack, int(starts[row + 1]))]
+            edits, end = edit_distance(self.words[item], window, anywhere=True)
+            if edits <= slack and (known is None or edits < known[0]):
+                _, length = edit_distance(self.words[item][::-1], window[:end][::-1])
+                best[row, item] = (edits, first + end - length, length)
         return [(row, int(self.ids[item]), int(first - starts[row]), length, edits) for (row, item), (edits, first, length) in sorted(best.items())]
 
 

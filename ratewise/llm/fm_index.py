@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: The bits below each position of a 64-bit word.
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class BitRank:
     """Packed bits with the number of set bits before any position."""
 
@@ -16,8 +20,7 @@ class BitRank:
 
     def ones(self, at: np.ndarray) -> np.ndarray:
         block = at >> 6
-        below = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[block] + np.bitwise_count(self.words[block] & below)
+        return self.before[block] + np.bitwise_count(self.words[block] & _BELOW[at & 63])
 
 
 class WaveletTree:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.fm_index import FMIndex
-from ratewise.llm.text import RollingHash, join_results, mixed, slices, split_words, text_key, word_hashes
+from ratewise.llm.text import RollingHash, join_results, mixed, slices, split_words, text_key, word_codes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 4
@@ -99,7 +99,7 @@ def _cut(window: int, n_shards: int, hot: np.ndarray):
             shard = (mixed(anchors[first][sent]) % np.uint64(n_shards)).astype(np.int64)
             sent = sent[np.argsort(shard, kind="stable")]
             shard = np.sort(shard)
-            text = pc.binary_join(pa.array([words.to_pylist()], pa.list_(words.type)), " ")[0].as_buffer()
+            text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer()
             byte = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)]) + np.arange(len(words) + 1)
             text = memoryview(text)
             names, sizes, counts, blobs = [], [], [], []
@@ -149,36 +149,42 @@ def _intervals(ids, keys, start, stop) -> pa.RecordBatch:
     )
 
 
-def repeated_windows(words: pa.Array, counts: np.ndarray, window: int) -> np.ndarray:
+def repeated_windows(codes: np.ndarray, hashed: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
     """For every word of consecutive pieces: does the window from it occur in an earlier place?
 
-    Only pieces whose anchor occurs again, in another piece or their own, are
+    ``codes`` numbers the words, ``hashed`` has a hash for each number.  Only
+    pieces whose anchor occurs again, in another piece or their own, are
     indexed; no others can share a window.
     """
-    out = np.zeros(len(words), bool)
+    out = np.zeros(len(codes), bool)
     starts = np.concatenate([[0], np.cumsum(counts)])
-    anchors, times = _piece_anchors(words, starts)
+    anchors, times = _piece_anchors(hashed[codes], starts)
     _, which = np.unique(anchors, return_inverse=True)
-    shared = np.flatnonzero(np.bincount(which, times)[which] > 1)
-    if not len(shared):
+    shared = np.bincount(which, times)[which] > 1
+    if not shared.any():
         return out
-    taken = np.concatenate([np.arange(starts[k], starts[k + 1]) for k in shared])
-    coded = words.take(pa.array(taken)).dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    taken = np.flatnonzero(np.repeat(shared, counts))
+    used = np.zeros(len(hashed), bool)
+    used[codes[taken]] = True
+    coded = np.cumsum(used)[codes[taken]]
     sizes = counts[shared]
     place = np.arange(len(coded)) + np.repeat(np.arange(len(sizes)), sizes)  # one separator after each piece
     text = np.zeros(len(coded) + len(sizes), np.int64)
     text[place] = coded
     begin = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-    found = FMIndex(text, window).first_matches(text, begin, begin + sizes)[place]
+    # Long pieces are searched in overlapping parts, so that all searches take about as many steps.
+    parts = -(-(sizes - window + 1) // (2 * window))
+    first = np.repeat(begin, parts) + 2 * window * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    found = FMIndex(text, window).first_matches(text, first, np.minimum(first + 3 * window - 1, np.repeat(begin + sizes, parts)))[place]
     out[taken] = (found >= 0) & (found < place)
     return out
 
 
-def _piece_anchors(words: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _piece_anchors(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least hash of the four-word runs inside each piece, and how often it occurs there."""
-    hashes = RollingHash(word_hashes(words)).of(ANCHOR_WORDS)
-    inside = np.full(len(words), ~np.uint64(0))
-    inside[: len(hashes)] = hashes
+    runs = RollingHash(hashes).of(ANCHOR_WORDS)
+    inside = np.full(len(hashes), ~np.uint64(0))
+    inside[: len(runs)] = runs
     for back in range(1, ANCHOR_WORDS):
         inside[starts[1:] - back] = ~np.uint64(0)
     least = np.minimum.reduceat(inside, starts[:-1])
@@ -195,7 +201,8 @@ def _search(window: int):
         ids, begin, counts, keys = ids[order], begin[order], counts[order], keys[order]
         piece = np.repeat(np.arange(len(counts)), counts)
         inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        again = np.flatnonzero(repeated_windows(words.take(pa.array(at[piece] + inside)), counts, window))
+        codes, hashed = word_codes(words)
+        again = np.flatnonzero(repeated_windows(codes[at[piece] + inside], hashed, counts, window))
         if len(again):
             new = np.ones(len(again), bool)
             new[1:] = (piece[again][1:] != piece[again][:-1]) | (np.diff(again) > window)

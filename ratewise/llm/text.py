@@ -48,13 +48,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.concatenate([[0], np.cumsum(counts)])
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every word; each distinct word is hashed once."""
+def word_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number in this array, and the 64-bit hash of every number's word."""
     if not len(words):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.int32), np.zeros(0, np.uint64)
     coded = words.dictionary_encode()
     hashed = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    return hashed[coded.indices.to_numpy(zero_copy_only=False)]
+    return coded.indices.to_numpy(zero_copy_only=False), hashed
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word; each distinct word is hashed once."""
+    codes, hashed = word_codes(words)
+    return hashed[codes]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
