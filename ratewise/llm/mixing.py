@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (5, 2, 1)
 BROADCAST_SOURCES = 100_000
-DRAWN_TOGETHER = 20_000
+DRAWN_TOGETHER = 2_000
 
 
 def word_count(text: Column) -> Column:
