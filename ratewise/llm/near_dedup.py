@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -26,7 +26,7 @@ BUCKETS = 128
 BAND_ROWS = 4  # 32 bands: a pair at the threshold is missed with probability 5e-6
 MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.2  # five standard errors of the estimate at the threshold
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 _PROBES = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
 
@@ -162,9 +162,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows without a doc_id join no group: their component_id is null.
 
     Equal sets are one node of the graph.  Within a band's bucket, nodes are
-    first compared with a few pivots; only nodes that are still in different
-    components afterwards are compared with each other.  So a large group of
-    copies costs a few comparisons a member, yet no link is given up.
+    first compared with a few pivots.  Only nodes that are still in different
+    components, and have enough shingles in common with others, are compared
+    with each other.  So a large group of copies costs a few comparisons a
+    member, yet no link is given up.
     """
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     signed = keyed.mapInArrow(_signatures, _SIGNATURES).distinct().checkpoint()
@@ -181,21 +182,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         join_results(docs.select("doc_id", "text"), involved, "inner").select("node", F.col("row.text").alias("text")).dropDuplicates(["node"]).checkpoint()
     )
 
-    links = None
+    # Nodes that may still be linked across components, by bucket; at first all.
+    links, sizes = None, None
     grouped = members.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS):
-        order = F.struct(F.xxhash64("component", F.lit(turn)).alias("rank"), "component", "node")
-        pivots = grouped.groupBy("bucket").agg(F.min(order).alias("p")).select("bucket", F.col("p.component").alias("theirs"), F.col("p.node").alias("b"), "p.rank")
-        tries = grouped.join(pivots, "bucket").where("component != theirs")
-        pairs = tries.groupBy(F.col("node").alias("a")).agg(F.min_by("b", F.struct("rank", "b")).alias("b"))
+        if turn == 1:
+            sizes = _shared_sizes(grouped, sets, texts).checkpoint()
+        if sizes is None:
+            rated = grouped.withColumn("rank", F.xxhash64("component").cast("double"))
+        else:
+            # Texts with few shingles of their own are the likeliest partners of all others.
+            rated = grouped.join(sizes, "node").withColumn("rank", -F.col("shared") / F.col("n_shingles"))
+        pivots = rated.groupBy("bucket").agg(F.min(F.struct("rank", "node", "component")).alias("p"))
+        tries = grouped.join(pivots, "bucket").where(F.col("component") != F.col("p.component"))
+        pairs = tries.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("p.rank", "p.node")).alias("p")).select("a", F.col("p.node").alias("b"))
         found = _confirmed(pairs, sets, texts).checkpoint()
         links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        grouped = _regroup(members, components).checkpoint()
+        grouped = _regroup(grouped.select("bucket", "node"), connected_components(links))
+        if sizes is not None:
+            grouped = _linkable(grouped, sizes)
+        grouped = grouped.checkpoint()
         if grouped.isEmpty():
             break
-    left = grouped.alias("x").join(grouped.alias("y"), "bucket").where("x.component < y.component")
-    links = links.unionByName(_confirmed(left.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, texts).checkpoint())
+    else:
+        links = links.unionByName(_confirmed(_rare_shingle_pairs(grouped, sizes, texts), sets, texts).checkpoint())
 
     ids = sets.select(*same_set, "node", "doc_id")
     placed = ids.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -211,9 +221,76 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
     """Bucket members with their components, of buckets that still hold more than one."""
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    return placed.join(mixed, "bucket", "left_semi").select("bucket", "node", "component")
+    placed = members.join(components, "node", "left")
+    return _across(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))
+
+
+def _across(grouped: DataFrame) -> DataFrame:
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    return grouped.join(mixed, "bucket", "left_semi")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        hashes, starts = shingle_sets(batch.column("text"))
+        nodes = batch.column("node").take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(starts))))
+        yield pa.RecordBatch.from_arrays([nodes, pa.array(hashes.view(np.int64))], names=["node", "shingle"])
+
+
+def _shared_sizes(grouped: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of each node left: its number of shingles, and how many of them another node left has too."""
+    left = grouped.select("node").distinct()
+    shingles = texts.join(left, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, shingle long")
+    own = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    sized = sets.select("node", "n_shingles").join(left, "node", "left_semi").join(own, "node", "left")
+    return sized.select("node", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
+def _linkable(grouped: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Without nodes that are similar enough to nothing in their bucket.
+
+    No partner has a node's own shingles.  So the shared ones bound the
+    similarity to any partner, given the least size that it can have.
+    """
+    sized = grouped.join(sizes, "node")
+    least = sized.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
+    partner = F.greatest(F.col("n_shingles") * SIMILARITY, F.col("least"))
+    able = sized.join(least, "bucket").where((1 + SIMILARITY) * F.col("shared") >= SIMILARITY * (F.col("n_shingles") + partner))
+    return _across(able.select("bucket", "node", "component"))
+
+
+def _rare_shingle_pairs(grouped: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar enough, by prefix filtering.
+
+    Two sets that overlap enough have one in common among the rarest shingles
+    of each; how many of these count follows from the least size of a partner.
+    Shingles that all copies of a text share are not among the rarest of a
+    node outside their component, so a large group makes few pairs.
+    """
+    sized = grouped.join(sizes, "node")
+    least = sized.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
+    nodes = sized.join(least, "bucket").groupBy("node", "component", "n_shingles").agg(F.min("least").alias("least"))
+    shingles = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, shingle long").checkpoint()
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    by_node = Window.partitionBy("node")
+    own = F.col("n_shingles") - F.count("*").over(by_node)
+    partner = F.greatest(F.col("n_shingles") * SIMILARITY, F.col("least"))
+
+    def reach(own: str, other: Column) -> Column:
+        """How many of a set's rarest shingles count against a partner of the ``other`` size."""
+        return F.col(own) - F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(own) + other) - 1e-6) + 1
+
+    rare = (
+        shingles.join(common, "shingle")
+        .join(nodes, "node")
+        .withColumn("place", own + F.row_number().over(by_node.orderBy("n", "shingle")))
+        .where(F.col("place") <= reach("n_shingles", partner))
+        .select(F.col("shingle").alias("bucket"), "node", "component", "n_shingles", "place")
+    )
+    rare = _across(rare).checkpoint()
+    near = (F.col("x.place") <= reach("x.n_shingles", F.col("y.n_shingles"))) & (F.col("y.place") <= reach("y.n_shingles", F.col("x.n_shingles")))
+    pairs = rare.alias("x").join(rare.alias("y"), "bucket").where((F.col("x.component") < F.col("y.component")) & near)
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
