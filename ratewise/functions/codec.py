@@ -18,7 +18,7 @@ NONE_TEXT = "None"
 # An optional sign, digits, then optionally a point and more digits.  No
 # spaces, exponents, inf or nan: Spark's own float parser accepts those, so
 # every numeric field is checked against this first.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _SPLIT_PATTERN = r"\Q" + SEPARATOR + r"\E"
 

@@ -137,30 +137,35 @@ def _parse(fetches: DataFrame, key: str, marker: str, parser, block_type) -> Dat
 
 
 def parse_listing_fetches(listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS) -> DataFrame:
-    """Each stored listing attempt within the cap, parsed once (no html)."""
-    capped = listing_fetches.filter(F.col("attempt").between(1, max_attempts))
-    return _parse(capped, "category", "data-asin", _listing_parser, LISTING_BLOCK)
+    """Each stored listing attempt, parsed once (no html); those beyond the cap show no block."""
+    within = F.col("attempt").between(1, max_attempts)
+    return _parse(_blank_unless(listing_fetches, within), "category", "data-asin", _listing_parser, LISTING_BLOCK)
 
 
 def parse_review_fetches(
     review_fetches: DataFrame, max_attempts: int = REVIEW_MAX_ATTEMPTS, last_page: int | None = None
 ) -> DataFrame:
-    """Each stored review attempt within the caps, parsed once (no html)."""
-    capped = review_fetches.filter(F.col("attempt").between(1, max_attempts))
+    """Each stored review attempt, parsed once (no html); those beyond the caps show no block."""
+    within = F.col("attempt").between(1, max_attempts)
     if last_page is not None:
-        capped = capped.filter(F.col("page") <= last_page)
-    return _parse(capped, "asin", "data-hook", _review_parser, REVIEW_BLOCK)
+        within = within & (F.col("page") <= last_page)
+    return _parse(_blank_unless(review_fetches, within), "asin", "data-hook", _review_parser, REVIEW_BLOCK)
+
+
+def _blank_unless(fetches: DataFrame, within: Column) -> DataFrame:
+    """Fetches without the html of attempts that the crawl never makes; their pages stay known."""
+    return fetches.withColumn("html", F.when(within, F.col("html")))
 
 
 # ------------------------------------------------------------- page choice
 
 
-def first_usable_fetch(parsed: DataFrame, page_keys: list[str]) -> DataFrame:
+def first_usable_fetch(parsed: DataFrame, page_keys: list[str], max_attempts: int) -> DataFrame:
     """Per page, the usable attempt with the smallest (attempt, fetched_at, fetch_id).
 
     One row per page: ``fetch_id``, ``attempt`` (NULL when no attempt shows a
-    block), ``n_attempts``, ``usable``, and the chosen attempt's ``n_blocks``
-    and ``blocks``.  A grouped ``min`` over a struct needs no sort.
+    block), ``n_attempts`` within the cap, ``usable``, and the chosen attempt's
+    ``n_blocks`` and ``blocks``.
     """
     usable = F.col("n_blocks") > 0
     best = F.min(
@@ -168,7 +173,7 @@ def first_usable_fetch(parsed: DataFrame, page_keys: list[str]) -> DataFrame:
     ).alias("_best")
     return (
         parsed.groupBy(*page_keys)
-        .agg(best, F.count(F.lit(1)).cast("int").alias("n_attempts"))
+        .agg(best, F.count_if(F.col("attempt").between(1, max_attempts)).cast("int").alias("n_attempts"))
         .select(
             *page_keys,
             F.col("_best.fetch_id").alias("fetch_id"),
@@ -184,7 +189,7 @@ def first_usable_fetch(parsed: DataFrame, page_keys: list[str]) -> DataFrame:
 def listing_pages(listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS) -> DataFrame:
     """Per (crawl, category, page): the chosen attempt and its result blocks."""
     parsed = parse_listing_fetches(listing_fetches, max_attempts)
-    return first_usable_fetch(parsed, ["crawl_id", "category", "page"])
+    return first_usable_fetch(parsed, ["crawl_id", "category", "page"], max_attempts)
 
 
 def review_pages(
@@ -201,7 +206,7 @@ def review_pages(
     any later per-product aggregate.  ``pages_kept`` is the product's count.
     """
     parsed = parse_review_fetches(review_fetches, max_attempts, last_page).repartition("crawl_id", "asin")
-    pages = first_usable_fetch(parsed, ["crawl_id", "asin", "page"])
+    pages = first_usable_fetch(parsed, ["crawl_id", "asin", "page"], max_attempts)
     walk = Window.partitionBy("crawl_id", "asin").orderBy("page").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

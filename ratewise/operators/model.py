@@ -13,9 +13,11 @@ from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.hashing import DEFAULT_NUM_FEATURES
 from ratewise.operators.prepare import TextPreparer
 
+# Buckets of hashed terms, MLlib's default.
+DEFAULT_NUM_FEATURES = 1 << 18
+
 # Columns that fitting and scoring add and that exports leave out.
 WORKING_COLUMNS = ("word", "features", "rawPrediction", "probability", "process")
 
@@ -59,6 +61,13 @@ def whitespace_tokenize(df: DataFrame, content: str = "content", out: str = "wor
     return Tokenizer(inputCol="_text", outputCol=out).transform(safe).drop("_text")
 
 
+def hashed_term_counts(df: DataFrame, tokens: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``df`` with the sorted HashingTF ``buckets`` of a token list and their term ``counts``."""
+    hashed = HashingTF(inputCol=tokens, outputCol="_hashed", numFeatures=num_features).transform(df)
+    vector = F.unwrap_udt("_hashed")
+    return hashed.withColumns({"buckets": vector["indices"], "counts": vector["values"]}).drop("_hashed")
+
+
 def train(recipe: Pipeline, train_rows: DataFrame) -> PipelineModel:
     return recipe.fit(train_rows)
 

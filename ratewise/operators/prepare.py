@@ -16,9 +16,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType
 
-from ratewise.functions.hashing import term_bucket
 from ratewise.functions.stemmer import stem
 from ratewise.functions.text import word_tokens, without_stop_words
 
@@ -39,22 +38,6 @@ def rating_label(rating: Column) -> Column:
     return rating.try_cast("int")
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """``df`` over every core when its scan yields fewer splits than cores.
-
-    Stemming runs in Python workers, one per partition; a small table stored
-    in a couple of row groups would otherwise stem on a couple of cores.  A
-    large table already has more splits than cores and is left as it is, so
-    no shuffle is added at scale.  Model fits are not spread: every partition
-    of a fit ships a dense gradient (classes x 262,144 doubles) per
-    optimizer step, so a small table fits faster on few partitions.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def preprocess_reviews(df: DataFrame, content: str = "content", out: str = "process") -> DataFrame:
     """Every row with ``rating`` as its integer label and ``process`` tokens."""
     prepared = df.withColumn(out, prepared_tokens(F.col(content)))
@@ -80,22 +63,3 @@ class TextPreparer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
         return dataset.withColumn(
             self.getOutputCol(), prepared_tokens(F.col(self.getInputCol()))
         )
-
-
-@pandas_udf(
-    StructType(
-        [StructField("buckets", ArrayType(IntegerType())), StructField("counts", ArrayType(DoubleType()))]
-    )
-)
-def hashed_term_counts(tokens: pd.Series) -> pd.DataFrame:
-    """Each token list as sorted distinct HashingTF buckets and their term counts."""
-    buckets, counts = [], []
-    for ts in tokens:
-        tally: dict[int, float] = {}
-        for t in [] if ts is None else ts:
-            b = term_bucket(t)
-            tally[b] = tally.get(b, 0.0) + 1.0
-        keys = sorted(tally)
-        buckets.append(keys)
-        counts.append([tally[k] for k in keys])
-    return pd.DataFrame({"buckets": buckets, "counts": counts})

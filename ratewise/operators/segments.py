@@ -107,40 +107,19 @@ def publish_file_events(
         if kafka_options:
             topics.append_messages(spark, values, topic_dir, topic, kafka_options=kafka_options)
         else:
-            topics.append_messages(spark, values.coalesce(1), events_at, topic, base_path=topic_dir)
+            topics.append_messages(spark, values, events_at, topic, base_path=topic_dir)
     manifest.write.mode("overwrite").parquet(manifest_at)
     return True
 
 
-def place_by_flush_time(spark: SparkSession, reviews: DataFrame, out_dir: str, now: int, root: str) -> DataFrame:
-    """Write each archive file's rows under the dated folder of its flush time.
+def place_by_flush_time(spark: SparkSession, reviews: DataFrame, store: str, now: int, root: str) -> DataFrame:
+    """Write each archive file's rows to the dated path of its flush time.
 
-    The date is the flush time in the file name, not the crawl time.  All
-    files are written by one job, with no shuffle by file (a large file
-    spans several part files of its folder), under
-    ``out_dir/year=Y/month=M/day=D/file_name=<name>`` so date filters prune
-    folders.  The result lists each file with its archive path
-    ``<root>/<Y>/<M>/<D>/reviews.<epoch>.avro`` and its row count.
+    The date is the flush time in the file name, not the crawl time.  The
+    result lists each file with its path ``<root>/<Y>/<M>/<D>/reviews.<epoch>.avro``
+    in the folder ``store``, which holds the archive's file tree, and its row count.
     """
-    epoch = times.file_epoch(F.col("file_path"))
-    ts = F.timestamp_seconds(epoch)
-    target = archive.dated_path(root, epoch)
-    records = archive.as_records(reviews, now).columns
-    dated = reviews.select(
-        *[F.col(c) for c in records if c != "crawled_timestamp"],
-        F.coalesce(F.col("crawled_timestamp"), F.lit(int(now)).cast("bigint")).alias("crawled_timestamp"),
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
-        F.dayofmonth(ts).alias("day"),
-        times.file_name(target).alias("file_name"),
-    ).filter(F.col("file_name").isNotNull())
-    (
-        dated.write.format(AVRO_FORMAT)
-        .option("avroSchema", REVIEW_AVRO_SCHEMA)
-        .partitionBy("year", "month", "day", "file_name")
-        .mode("overwrite")
-        .save(out_dir)
-    )
-    return reviews.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
-        "target_path", archive.dated_path(root, times.file_epoch(F.col("file_path")))
-    )
+    target = archive.dated_path(root, times.file_epoch(F.col("file_path")))
+    placed = reviews.withColumn("_target", target).filter(F.col("_target").isNotNull())
+    archive.write_at_paths(archive.as_records(placed, now, extra=[F.concat(F.lit(store), F.col("_target")).alias("file_path")]), f"{store}/_staging")
+    return reviews.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("target_path", target)

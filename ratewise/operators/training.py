@@ -19,6 +19,7 @@ the registry reports what the indices actually received.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
@@ -30,8 +31,9 @@ from ratewise.functions import times
 from ratewise.operators import metrics, model, prepare, split
 from ratewise.sources import exports
 
-# Training rows per partition of one cycle's fit.
-FIT_ROWS_PER_PARTITION = 200_000
+# Partitions of one cycle's fit: a file holds some 20,000 reviews, and every
+# partition ships a dense gradient per optimizer step.
+FIT_PARTITIONS = 1
 
 # Version names: multi-class_<flush time yyyyMMddHHmmss>_<file id>.
 VERSION_PREFIX = "multi-class"
@@ -70,7 +72,10 @@ def batch_date(epoch: int | None) -> str | None:
 
 
 def version_name(path: str) -> str:
-    """``multi-class_<yyyyMMddHHmmss>_<file id>`` from the file's flush time."""
+    """``multi-class_<yyyyMMddHHmmss>_<file id>`` from the file's flush time.
+
+    The id ends in a hash of the whole path, as files of different folders may share a name.
+    """
     epoch = file_epoch(path)
     stamp = (
         _dt.datetime.fromtimestamp(epoch, tz=_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
@@ -78,7 +83,7 @@ def version_name(path: str) -> str:
         else "00000000000000"
     )
     file_id = str(epoch) if epoch is not None else path.rsplit("/", 1)[-1].replace(".", "_")
-    return f"{VERSION_PREFIX}_{stamp}_{file_id}"
+    return f"{VERSION_PREFIX}_{stamp}_{file_id}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
 def files_in_order(reviews: DataFrame, path_col: str = "file_path") -> list[str]:
@@ -108,21 +113,23 @@ def run_cycle(
     parent: str | None,
     recipe: Pipeline | None = None,
     extra: dict | None = None,
+    fit_partitions: int = FIT_PARTITIONS,
 ) -> dict:
-    """Train on one file's rows and write both exports, the model and the registry row."""
+    """Train on one file's rows and write both exports, the model and the registry row.
+
+    A file without training rows gets no model, and its test rows a NULL
+    prediction; F1 is NULL there and where a file has no test rows.
+    """
     date = batch_date(file_epoch(file_path))
     train_index = times.TRAIN_INDEX_PREFIX + date if date else None
     predict_index = times.PREDICT_INDEX_PREFIX + date if date else None
     train, test = split_and_prepare(rows)
-    # A file closes at about 10 MiB (some 20,000 reviews), so its training
-    # part usually fits one task; few partitions keep few gradient buffers
-    # (classes x 262,144 doubles each) per optimizer step.  A file that is
-    # larger than that gets one partition per FIT_ROWS_PER_PARTITION rows.
-    n_fit = max(1, -(-train.count() // FIT_ROWS_PER_PARTITION))
-    fitted = (recipe or model.rating_recipe()).fit(train.repartition(n_fit))
-    model.save_model(fitted, f"{work}/models/{version}")
-
-    scored = model.predict_ratings(fitted, test)
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(None).cast("int"))
+    else:
+        fitted = (recipe or model.rating_recipe()).fit(train.repartition(fit_partitions))
+        model.save_model(fitted, f"{work}/models/{version}")
+        scored = model.predict_ratings(fitted, test)
     sink = f"{work}/indices"
     train_docs = exports.training_documents(train, now, index=train_index)
     predict_docs = exports.prediction_documents(scored, now, index=predict_index)
@@ -132,9 +139,10 @@ def run_cycle(
     written_train = exports.read_segment(spark, sink, str(train_index), version)
     written_test = exports.read_segment(spark, sink, str(predict_index), version, prediction=True)
     n_train = written_train.count()
-    quality = metrics.weighted_f1(written_test, label="rating").collect()
-    n_test = int(quality[0]["n_rows"]) if quality else 0
-    f1 = float(quality[0]["weighted_f1"]) if quality else None
+    n_test = written_test.count()
+    f1 = None
+    if n_train and n_test:
+        f1 = float(metrics.weighted_f1(written_test, label="rating").first()["weighted_f1"])
     row = {
         "version": version,
         "parent": parent,
@@ -175,19 +183,6 @@ def read_registry(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/registry")
 
 
-# L-BFGS keeps ten correction pairs plus a few working vectors, each one
-# coefficient matrix wide, on the driver while a fit runs.
-_DRIVER_VECTORS_PER_FIT = 26
-_MAX_LABELS = 6
-
-
-def fit_slots(spark: SparkSession, wanted: int, num_features: int = model.DEFAULT_NUM_FEATURES) -> int:
-    """How many cycles may fit at once within half of the driver's heap."""
-    heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-    per_fit = _DRIVER_VECTORS_PER_FIT * _MAX_LABELS * (num_features + 1) * 8
-    return max(1, min(wanted, heap // 2 // per_fit))
-
-
 def stage_by_file(reviews: DataFrame, staging: str) -> DataFrame:
     """The archive written once with one folder per file, read back.
 
@@ -212,9 +207,9 @@ def train_each_file(
     """Run one cycle per archive file; the registry of all cycles.
 
     Files are taken in order of their flush epoch; each cycle's parent is the
-    previous file's version.  Cycles are independent Spark jobs, run a few at
-    a time so small files keep the cluster busy; how many at once is bounded
-    by the driver heap that their optimizer state needs.
+    previous file's version.  Cycles are independent Spark jobs; ``parallelism``
+    of them run at a time, each with its optimizer state (some 26 coefficient
+    matrices) on the driver.
     """
     reviews = stage_by_file(reviews, f"{work}/by_file")
     files = files_in_order(reviews)
@@ -226,7 +221,7 @@ def train_each_file(
         recipe = recipe_factory() if recipe_factory else None
         return run_cycle(spark, rows, files[i], now, work, versions[i], parents[i], recipe)
 
-    with ThreadPoolExecutor(max_workers=fit_slots(spark, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(one, range(len(files))))
     return read_registry(spark, work)
 

@@ -3,11 +3,12 @@ its quality, per-file training cycles and the daily index exports."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text, times
-from ratewise.functions.hashing import DEFAULT_NUM_FEATURES
 from ratewise.operators import metrics, model, prepare, split, training
 from ratewise.plans.common import JOB_NOW, table
 from ratewise.sources import exports, storage
@@ -40,7 +41,7 @@ def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with its integer label and prepared tokens."""
-    return prepare.preprocess_reviews(prepare.spread_for_python(_archive(spark, data_dir)))
+    return prepare.preprocess_reviews(_archive(spark, data_dir))
 
 
 def whitespace_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,8 @@ def whitespace_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term buckets and counts of each distinct body's prepared tokens."""
-    counted = _contents(spark, data_dir).select(
-        "content", prepare.hashed_term_counts(prepare.prepared_tokens(F.col("content"))).alias("_h")
-    )
-    return counted.select("content", F.col("_h.buckets").alias("buckets"), F.col("_h.counts").alias("counts"))
+    prepared = _contents(spark, data_dir).select("content", prepare.prepared_tokens(F.col("content")).alias("process"))
+    return model.hashed_term_counts(prepared, "process").select("content", "buckets", "counts")
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,14 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whole_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training and test parts of the whole archive, prepared."""
-    return training.split_and_prepare(_archive(spark, data_dir))
+    """Training and test parts of the whole archive, prepared.
+
+    Tokens are stored once: a fit passes over its rows many times.
+    """
+    stored = storage.work_dir(spark, "prepared")
+    prepare.preprocess_reviews(split.with_part(_archive(spark, data_dir))).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    return rows.filter("part = 0").drop("part"), rows.filter("part = 1").drop("part")
 
 
 def _majority_f1(train: DataFrame, test: DataFrame) -> float:
@@ -76,12 +81,12 @@ def _majority_f1(train: DataFrame, test: DataFrame) -> float:
     top = metrics.majority_label(train).first()
     scored = test.select(F.col("rating").alias("label"), F.lit(top["majority"] if top else 0).alias("prediction"))
     row = metrics.weighted_f1(scored).first()
-    return float(row["weighted_f1"]) if row else None
+    return float(row["weighted_f1"]) if row and row["n_rows"] else None
 
 
 def _f1(scored: DataFrame) -> tuple[int, float | None]:
     row = metrics.weighted_f1(scored, label="rating").first()
-    return (int(row["n_rows"]), float(row["weighted_f1"])) if row else (0, None)
+    return (int(row["n_rows"]), float(row["weighted_f1"])) if row and row["n_rows"] else (0, None)
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,13 +191,27 @@ def score_unlabelled_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pending_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a star rating for every pending comment with a saved rating model."""
-    train, _ = _whole_split(spark, data_dir)
-    fitted = model.train(model.rating_recipe(), train)
-    path = model.save_model(fitted, storage.work_dir(spark, "models") + "/" + training.VERSION_PREFIX + "_pending")
-    loaded = model.load_model(path)
-    comments = prepare.preprocess_reviews(prepare.spread_for_python(table(spark, data_dir, "pending_comments")))
-    return model.predict_ratings(loaded, comments).select("comment_id", "prediction")
+    """Predict a star rating for every pending comment with the saved rating model of this archive.
+
+    The first run on an archive trains and saves the model; later runs load it.
+    """
+    comments = prepare.preprocess_reviews(table(spark, data_dir, "pending_comments"))
+    return model.predict_ratings(_saved_model(spark, data_dir), comments).select("comment_id", "prediction")
+
+
+def _saved_model(spark: SparkSession, data_dir: str):
+    """The rating model of the archive, found by its stored files; trained if there is none yet.
+
+    A model is looked up only through its entry, which is written after the
+    model is complete.
+    """
+    files = "\n".join([data_dir, *sorted(_archive(spark, data_dir).inputFiles())])
+    entry = f"{storage.checkpoint_root(spark)}/saved-models/{hashlib.sha256(files.encode()).hexdigest()[:24]}"
+    if not storage.is_complete(spark, entry):
+        train, _ = _whole_split(spark, data_dir)
+        path = model.save_model(model.train(model.rating_recipe(), train), storage.work_dir(spark, "models"))
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(entry)
+    return model.load_model(spark.read.parquet(entry).first()["path"])
 
 
 def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +252,9 @@ def run_training_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of each file as documents of its daily training index."""
     train_raw, _ = split.split_train_test(_archive(spark, data_dir))
-    return exports.training_documents(train_raw, JOB_NOW)
+    sink = storage.work_dir(spark, "training-indices")
+    exports.write_to_indices(exports.training_documents(train_raw, JOB_NOW), sink)
+    return exports.read_documents(spark, sink).drop("segment")
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,5 +303,3 @@ def daily_index_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-
-__all__ = ["DEFAULT_NUM_FEATURES"]

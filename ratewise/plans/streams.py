@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import times
 
 from ratewise.operators import metrics, model, training
-from ratewise.plans.common import ARCHIVE_ROOT, JOB_NOW, table, table_path
+from ratewise.plans.common import JOB_NOW, table, table_path
 from ratewise.schemas import MESSAGE_SCHEMA
 from ratewise.sources import storage
 from ratewise.streaming import retrain, review_stream
@@ -67,7 +67,7 @@ def archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table(spark, data_dir, "review_log")
     work = storage.work_dir(spark, "archive-stream")
     return review_stream.archive_stream(
-        spark, table_path(data_dir, "review_log"), work, f"{work}/checkpoint", JOB_NOW, ARCHIVE_ROOT
+        spark, table_path(data_dir, "review_log"), work, f"{work}/checkpoint", JOB_NOW, f"{work}/archive"
     ).select(
         "partition", "offset", "title", "rating", "content", "category", "asin", "price",
         "crawled_timestamp", "file_path",
@@ -96,10 +96,9 @@ def review_stream_to_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     table(spark, data_dir, "review_log")
     work = storage.work_dir(spark, "whole-system")
     topic = table_path(data_dir, "review_log")
-    review_stream.archive_stream(spark, topic, f"{work}/archive", f"{work}/archive-ckpt", JOB_NOW, ARCHIVE_ROOT)
-    archived = spark.read.parquet(f"{work}/archive/records")
+    review_stream.archive_stream(spark, topic, f"{work}/archive", f"{work}/archive-ckpt", JOB_NOW, f"{work}/files")
     events = f"{work}/archive/file_events"
-    status = retrain.retrain_stream(spark, events, archived, f"{work}/training", f"{work}/training-ckpt", JOB_NOW)
+    status = retrain.retrain_stream(spark, events, None, f"{work}/training", f"{work}/training-ckpt", JOB_NOW)
     train_docs, pred_docs = training.exported_documents(spark, f"{work}/training")
     day = F.substring_index("index_name", ".", -1).alias("batch_date")
     n_train = train_docs.groupBy(day).agg(F.count(F.lit(1)).alias("n_train_docs"))

@@ -1,14 +1,15 @@
 """Where jobs keep their working data, and small file-system checks.
 
 Jobs write state, staging tables and models under the shared folder that the
-session names in ``spark.checkpoint.dir``.  Only when the session names none
-(a laptop or a test) is a fresh local folder made and set.
+session names in ``spark.checkpoint.dir``.  Only a local session that names
+none gets a fresh local folder; a cluster has to name one.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ratewise-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -51,11 +54,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (models of a finished run)."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def place_parts(spark: SparkSession, staging: str) -> None:
+    """Move each file written under ``staging/file_path=<target>/`` to its target.
+
+    Each target gets exactly one part file.  A rename is atomic, so a target
+    that exists was placed whole by an earlier attempt and stays.
+    """
+    fs, root = _fs(spark, staging)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = fs.listStatusIterator(root)
+    while folders.hasNext():
+        folder = folders.next().getPath()
+        if "=" not in folder.getName():
+            continue
+        target = jpath(unquote(folder.getName().partition("=")[2]))
+        parts = [f.getPath() for f in fs.listStatus(folder)]
+        if len(parts) != 1:
+            raise RuntimeError(f"{target} has {len(parts)} parts")
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            if not fs.rename(parts[0], target):
+                raise RuntimeError(f"{target} could not be placed")
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
