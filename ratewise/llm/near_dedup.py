@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from ratewise.llm.components import connected_components
+from ratewise.llm.components import connected_components, stored
 from ratewise.llm.text import RollingHash, join_results, slices, split_words, text_key, word_hashes
 
 SHINGLE_WORDS = 5
@@ -168,26 +168,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     member, yet no link is given up.
     """
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
-    signed = keyed.mapInArrow(_signatures, _SIGNATURES).distinct().checkpoint()
+    signed = stored(keyed.mapInArrow(_signatures, _SIGNATURES).distinct(), 50_000)
     same_set = ["n_shingles", "sum", "xor"]
     linked = signed.where("n_shingles > 0 and doc_id is not null")
     sets = linked.groupBy(same_set).agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("first"))
-    sets = sets.select(*same_set, F.xxhash64("first.doc_id", "first.text_key").alias("node"), "first.doc_id", "first.text_key", "first.bands").checkpoint()
+    sets = stored(sets.select(*same_set, F.xxhash64("first.doc_id", "first.text_key").alias("node"), "first.doc_id", "first.text_key", "first.bands"), 50_000)
 
     members = sets.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = members.join(crowded, "bucket", "left_semi").checkpoint()
+    members = stored(members.join(crowded, "bucket", "left_semi"))
     involved = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
-    texts = (
-        join_results(docs.select("doc_id", "text"), involved, "inner").select("node", F.col("row.text").alias("text")).dropDuplicates(["node"]).checkpoint()
-    )
+    texts = join_results(docs.select("doc_id", "text"), involved, "inner").select("node", F.col("row.text").alias("text"))
+    texts = stored(texts.dropDuplicates(["node"]), 5_000)
 
     # Nodes that may still be linked across components, by bucket; at first all.
     links, sizes = None, None
     grouped = members.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS):
         if turn == 1:
-            sizes = _shared_sizes(grouped, sets, texts).checkpoint()
+            sizes = stored(_shared_sizes(grouped, sets, texts))
         if sizes is None:
             rated = grouped.withColumn("rank", F.xxhash64("component").cast("double"))
         else:
@@ -196,16 +195,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         pivots = rated.groupBy("bucket").agg(F.min(F.struct("rank", "node", "component")).alias("p"))
         tries = grouped.join(pivots, "bucket").where(F.col("component") != F.col("p.component"))
         pairs = tries.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("p.rank", "p.node")).alias("p")).select("a", F.col("p.node").alias("b"))
-        found = _confirmed(pairs, sets, texts).checkpoint()
+        found = stored(_confirmed(stored(pairs, 5_000), sets, texts))
         links = found if links is None else links.unionByName(found)
         grouped = _regroup(grouped.select("bucket", "node"), connected_components(links))
         if sizes is not None:
             grouped = _linkable(grouped, sizes)
-        grouped = grouped.checkpoint()
+        grouped = stored(grouped)
         if grouped.isEmpty():
             break
     else:
-        links = links.unionByName(_confirmed(_rare_shingle_pairs(grouped, sizes, texts), sets, texts).checkpoint())
+        links = links.unionByName(stored(_confirmed(stored(_rare_shingle_pairs(grouped, sizes, texts), 5_000), sets, texts)))
 
     ids = sets.select(*same_set, "node", "doc_id")
     placed = ids.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -270,7 +269,8 @@ def _rare_shingle_pairs(grouped: DataFrame, sizes: DataFrame, texts: DataFrame)
     sized = grouped.join(sizes, "node")
     least = sized.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
     nodes = sized.join(least, "bucket").groupBy("node", "component", "n_shingles").agg(F.min("least").alias("least"))
-    shingles = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, shingle long").checkpoint()
+    shingles = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, shingle long")
+    shingles = stored(shingles)
     common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     by_node = Window.partitionBy("node")
     own = F.col("n_shingles") - F.count("*").over(by_node)
@@ -287,7 +287,7 @@ def _rare_shingle_pairs(grouped: DataFrame, sizes: DataFrame, texts: DataFrame)
         .where(F.col("place") <= reach("n_shingles", partner))
         .select(F.col("shingle").alias("bucket"), "node", "component", "n_shingles", "place")
     )
-    rare = _across(rare).checkpoint()
+    rare = stored(_across(rare))
     near = (F.col("x.place") <= reach("x.n_shingles", F.col("y.n_shingles"))) & (F.col("y.place") <= reach("y.n_shingles", F.col("x.n_shingles")))
     pairs = rare.alias("x").join(rare.alias("y"), "bucket").where((F.col("x.component") < F.col("y.component")) & near)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
