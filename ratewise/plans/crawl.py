@@ -127,17 +127,21 @@ def review_walk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.review_walk_outcomes(_review_pages(spark, data_dir))
 
 
+def harvested_messages(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
+    """Review messages of the stored fetches; only listing pages on the walk of the category file count."""
+    frontier = crawl.listing_frontier(crawl.read_crawl_categories(table(spark, data_dir, "crawl_categories")))
+    listings = crawl.frontier_fetches(table(spark, data_dir, "listing_fetches"), frontier)
+    harvested = crawl.harvest_reviews(listings, table(spark, data_dir, "review_fetches"))
+    return messages.encode_review_messages(harvested, now)
+
+
 def harvest_to_review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl service end to end: seeds and stored fetches to the review topic.
 
-    Only listing pages on the walk of the category file count.  Each
-    harvested review and listing appearance becomes one message appended to a
+    Each harvested review and listing appearance becomes one message appended to a
     fresh review topic; the result is the topic read back.
     """
-    frontier = crawl.listing_frontier(crawl.read_crawl_categories(table(spark, data_dir, "crawl_categories")))
-    listings = crawl.frontier_fetches(table(spark, data_dir, "listing_fetches"), frontier)
-    harvested = crawl.harvest_reviews(listings, table(spark, data_dir, "review_fetches"))
-    encoded = messages.encode_review_messages(harvested, JOB_NOW)
+    encoded = harvested_messages(spark, data_dir, JOB_NOW)
     topic_dir = storage.work_dir(spark, "review-topic")
     topics.append_messages(spark, encoded, topic_dir, REVIEW_TOPIC)
     return topics.read_topic(spark, topic_dir).select("key", "value", "topic")

@@ -87,3 +87,16 @@ def test_hashed_terms(spark):
     rows = spark.createDataFrame([(1, ["love", "love", "great"]), (2, [])], "id int, tokens array<string>")
     found = {r.id: (r.buckets, r.counts) for r in model.hashed_term_counts(rows, "tokens").collect()}
     assert found == {1: ([186480, 261870], [2.0, 1.0]), 2: ([], [])}
+
+
+def test_services_from_the_command_line(spark, data_root):
+    """Crawl, archive and train in turn, each on what the one before wrote."""
+    from ratewise.__main__ import main
+
+    work = storage.work_dir(spark, "command-line")
+    main(["crawl", "--tables", f"{data_root}/sf0.001", "--topic", f"{work}/topic"])
+    main(["archive", "--topic", f"{work}/topic", "--work", f"{work}/a", "--root", f"{work}/archive"])
+    main(["train", "--events", f"{work}/a/file_events", "--work", f"{work}/t", "--start-version", "7"])
+    trained = spark.read.parquet(f"{work}/t/status").where("status = 'trained'").collect()
+    assert min(r.version_no for r in trained) == 8
+    assert sum(r.n_rows for r in trained) == spark.read.parquet(f"{work}/a/records").count() > 0
