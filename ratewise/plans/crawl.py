@@ -32,7 +32,7 @@ def first_usable_listing_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_usable_review_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review page, the first attempt (of at most 11) showing review blocks."""
     parsed = crawl.parse_review_fetches(table(spark, data_dir, "review_fetches"))
-    pages = crawl.first_usable_fetch(parsed, ["crawl_id", "asin", "page"])
+    pages = crawl.first_usable_fetch(parsed, ["crawl_id", "asin", "page"], crawl.REVIEW_MAX_ATTEMPTS)
     return pages.select("crawl_id", "asin", "page", "fetch_id", "attempt", "n_attempts", "usable")
 
 
