@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from ratewise.plans.common import job_session
 from ratewise.plans.crawl import harvested_messages
 from ratewise.schemas import REVIEW_TOPIC
-from ratewise.sources import topics
+from ratewise.sources import exports, topics
 from ratewise.streaming import retrain, review_stream
 
 
@@ -26,6 +26,8 @@ def arguments() -> argparse.ArgumentParser:
     train = services.add_parser("train", help="one model per announced archive file")
     train.add_argument("--events", required=True, help="folder of the file-event topic")
     train.add_argument("--start-version", type=int, help="version that the first new model follows")
+    train.add_argument("--connector", help="Spark connector of a search service that also gets the documents")
+    train.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of that connector")
     for service in (archive, train):
         service.add_argument("--work", required=True, help="shared folder for outputs and the checkpoint")
     return parser
@@ -41,7 +43,11 @@ def main(argv: list[str] | None = None) -> None:
         review_stream.archive_stream(spark, args.topic, args.work, f"{args.work}/checkpoint", None, args.root)
     else:
         now = int(time.time())
-        retrain.retrain_stream(spark, args.events, None, args.work, f"{args.work}/checkpoint", now, args.start_version)
+        options = dict(option.split("=", 1) for option in args.option)
+        index = exports.SearchIndex(args.connector, options) if args.connector else None
+        retrain.retrain_stream(
+            spark, args.events, None, args.work, f"{args.work}/checkpoint", now, args.start_version, search_index=index
+        )
 
 
 if __name__ == "__main__":

@@ -122,7 +122,17 @@ def _review_parser(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def _parse(fetches: DataFrame, key: str, marker: str, parser, block_type) -> DataFrame:
+def _counting(parser):
+    """The parser without the blocks' text, for pages that are only counted."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for parsed in parser(batches):
+            yield parsed.drop(columns=["blocks"])
+
+    return count
+
+
+def _parse(fetches: DataFrame, key: str, marker: str, parser, block_type, with_blocks: bool) -> DataFrame:
     cols = [*_FETCH_KEYS, key]
     # A page without the block marker anywhere cannot hold a block: it reaches
     # the parser as NULL and costs no parse.  Attribute names are not case
@@ -131,25 +141,28 @@ def _parse(fetches: DataFrame, key: str, marker: str, parser, block_type) -> Dat
     src = fetches.select(*cols, html.alias("html"))
     schema = StructType(
         [f for f in src.schema.fields if f.name != "html"]
-        + [StructField("n_blocks", IntegerType()), StructField("blocks", ArrayType(block_type))]
+        + [StructField("n_blocks", IntegerType())]
+        + [StructField("blocks", ArrayType(block_type))] * with_blocks
     )
-    return src.mapInPandas(parser, schema)
+    return src.mapInPandas(parser if with_blocks else _counting(parser), schema)
 
 
-def parse_listing_fetches(listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS) -> DataFrame:
+def parse_listing_fetches(
+    listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS, with_blocks: bool = True
+) -> DataFrame:
     """Each stored listing attempt, parsed once (no html); those beyond the cap show no block."""
     within = F.col("attempt").between(1, max_attempts)
-    return _parse(_blank_unless(listing_fetches, within), "category", "data-asin", _listing_parser, LISTING_BLOCK)
+    return _parse(_blank_unless(listing_fetches, within), "category", "data-asin", _listing_parser, LISTING_BLOCK, with_blocks)
 
 
 def parse_review_fetches(
-    review_fetches: DataFrame, max_attempts: int = REVIEW_MAX_ATTEMPTS, last_page: int | None = None
+    review_fetches: DataFrame, max_attempts: int = REVIEW_MAX_ATTEMPTS, last_page: int | None = None, with_blocks: bool = True
 ) -> DataFrame:
     """Each stored review attempt, parsed once (no html); those beyond the caps show no block."""
     within = F.col("attempt").between(1, max_attempts)
     if last_page is not None:
         within = within & (F.col("page") <= last_page)
-    return _parse(_blank_unless(review_fetches, within), "asin", "data-hook", _review_parser, REVIEW_BLOCK)
+    return _parse(_blank_unless(review_fetches, within), "asin", "data-hook", _review_parser, REVIEW_BLOCK, with_blocks)
 
 
 def _blank_unless(fetches: DataFrame, within: Column) -> DataFrame:
@@ -165,11 +178,12 @@ def first_usable_fetch(parsed: DataFrame, page_keys: list[str], max_attempts: in
 
     One row per page: ``fetch_id``, ``attempt`` (NULL when no attempt shows a
     block), ``n_attempts`` within the cap, ``usable``, and the chosen attempt's
-    ``n_blocks`` and ``blocks``.
+    ``n_blocks`` and, where they were parsed, ``blocks``.
     """
+    blocks = [name for name in parsed.columns if name == "blocks"]
     usable = F.col("n_blocks") > 0
     best = F.min(
-        F.when(usable, F.struct("attempt", "fetched_at", "fetch_id", "n_blocks", "blocks"))
+        F.when(usable, F.struct("attempt", "fetched_at", "fetch_id", "n_blocks", *blocks))
     ).alias("_best")
     return (
         parsed.groupBy(*page_keys)
@@ -181,14 +195,16 @@ def first_usable_fetch(parsed: DataFrame, page_keys: list[str], max_attempts: in
             "n_attempts",
             F.col("_best").isNotNull().alias("usable"),
             F.coalesce(F.col("_best.n_blocks"), F.lit(0)).alias("n_blocks"),
-            F.col("_best.blocks").alias("blocks"),
+            *(F.col(f"_best.{name}") for name in blocks),
         )
     )
 
 
-def listing_pages(listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS) -> DataFrame:
+def listing_pages(
+    listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS, with_blocks: bool = True
+) -> DataFrame:
     """Per (crawl, category, page): the chosen attempt and its result blocks."""
-    parsed = parse_listing_fetches(listing_fetches, max_attempts)
+    parsed = parse_listing_fetches(listing_fetches, max_attempts, with_blocks)
     return first_usable_fetch(parsed, ["crawl_id", "category", "page"], max_attempts)
 
 
@@ -197,6 +213,7 @@ def review_pages(
     max_attempts: int = REVIEW_MAX_ATTEMPTS,
     last_page: int | None = None,
     cut_last: int = REVIEW_LAST_PAGE,
+    with_blocks: bool = True,
 ) -> DataFrame:
     """Per (crawl, product, page): the chosen attempt, its blocks and ``kept``.
 
@@ -205,7 +222,7 @@ def review_pages(
     (crawl_id, asin) once, which serves the attempt choice, this window and
     any later per-product aggregate.  ``pages_kept`` is the product's count.
     """
-    parsed = parse_review_fetches(review_fetches, max_attempts, last_page).repartition("crawl_id", "asin")
+    parsed = parse_review_fetches(review_fetches, max_attempts, last_page, with_blocks).repartition("crawl_id", "asin")
     pages = first_usable_fetch(parsed, ["crawl_id", "asin", "page"], max_attempts)
     walk = Window.partitionBy("crawl_id", "asin").orderBy("page").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -335,27 +352,19 @@ def frontier_fetches(listing_fetches: DataFrame, frontier: DataFrame) -> DataFra
 
 def review_walk_outcomes(pages: DataFrame) -> DataFrame:
     """Per (crawl, product): pages kept, blocks, valid reviews and why the walk stopped."""
-    checked = filter_valid_reviews(extract_review_blocks(pages))
-    valid = checked.groupBy("crawl_id", "asin").agg(
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("n_valid")
-    )
-    per_product = pages.groupBy("crawl_id", "asin").agg(
+    # Every page stays with at least one row, so one aggregate sees pages and blocks.
+    kept_blocks = F.posexplode_outer(F.when(F.col("kept"), F.col("blocks"))).alias("_pos", "_block")
+    rows = pages.select("crawl_id", "asin", "page", "usable", "kept", "pages_kept", kept_blocks).select("*", "_block.*")
+    past_end = (F.col("page") == F.col("pages_kept") + 1) & ~F.col("usable")
+    found = filter_valid_reviews(rows).groupBy("crawl_id", "asin").agg(
         F.first("pages_kept").alias("pages_kept"),
-        F.sum(F.when(F.col("kept"), F.col("n_blocks")).otherwise(0)).cast("bigint").alias("n_blocks"),
-        F.max(F.when(F.col("kept") & (F.col("page") == REVIEW_LAST_PAGE), 1).otherwise(0)).alias("_cap"),
-        F.max(
-            F.when((F.col("page") == F.col("pages_kept") + 1) & ~F.col("usable"), 1).otherwise(0)
-        ).alias("_empty"),
-    )
-    stop = F.when(F.col("_cap") == 1, "cap").when(F.col("_empty") == 1, "empty").otherwise("missing")
-    return per_product.join(valid, ["crawl_id", "asin"], "left").select(
-        "crawl_id",
-        "asin",
-        "pages_kept",
-        "n_blocks",
-        F.coalesce(F.col("n_valid"), F.lit(0)).alias("n_valid"),
-        stop.alias("stop"),
+        F.count("_pos").alias("n_blocks"),
+        F.count_if(F.col("_pos").isNotNull() & F.col("reject_reason").isNull()).alias("n_valid"),
+        F.bool_or(F.col("kept") & (F.col("page") == REVIEW_LAST_PAGE)).alias("_cap"),
+        F.bool_or(past_end).alias("_empty"),
     )
+    stop = F.when(F.col("_cap"), "cap").when(F.col("_empty"), "empty").otherwise("missing")
+    return found.select("crawl_id", "asin", "pages_kept", "n_blocks", "n_valid", stop.alias("stop"))
 
 
 def listing_page_outcomes(listing_fetches: DataFrame, max_attempts: int = LISTING_MAX_ATTEMPTS) -> DataFrame:

@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ from ratewise.sources import exports
 # Partitions of one cycle's fit: a file holds some 20,000 reviews, and every
 # partition ships a dense gradient per optimizer step.
 FIT_PARTITIONS = 1
+# Files whose cycles are lined up at a time; the driver never lists a whole archive.
+FILES_AT_ONCE = 1_000
 
 # Version names: multi-class_<flush time yyyyMMddHHmmss>_<file id>.
 VERSION_PREFIX = "multi-class"
@@ -86,10 +90,10 @@ def version_name(path: str) -> str:
     return f"{VERSION_PREFIX}_{stamp}_{file_id}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
-def files_in_order(reviews: DataFrame, path_col: str = "file_path") -> list[str]:
-    """Distinct archive files, in order of the epoch in their names (then name)."""
-    names = [r[0] for r in reviews.select(path_col).distinct().collect()]
-    return sorted(names, key=lambda p: (file_epoch(p) is None, file_epoch(p) or 0, p))
+def files_in_order(reviews: DataFrame, path_col: str = "file_path") -> Iterator[str]:
+    """Distinct archive files, in order of the epoch in their names (then name), fetched piece by piece."""
+    epoch = times.file_epoch(F.col(path_col)).asc_nulls_last()
+    return (row[0] for row in reviews.select(path_col).distinct().orderBy(epoch, path_col).toLocalIterator())
 
 
 def split_and_prepare(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,11 +118,13 @@ def run_cycle(
     recipe: Pipeline | None = None,
     extra: dict | None = None,
     fit_partitions: int = FIT_PARTITIONS,
+    search_index: exports.SearchIndex | None = None,
 ) -> dict:
     """Train on one file's rows and write both exports, the model and the registry row.
 
     A file without training rows gets no model, and its test rows a NULL
-    prediction; F1 is NULL there and where a file has no test rows.
+    prediction; F1 is NULL there and where a file has no test rows.  With a
+    ``search_index`` the written documents are also appended to that service.
     """
     date = batch_date(file_epoch(file_path))
     train_index = times.TRAIN_INDEX_PREFIX + date if date else None
@@ -138,6 +144,9 @@ def run_cycle(
 
     written_train = exports.read_segment(spark, sink, str(train_index), version)
     written_test = exports.read_segment(spark, sink, str(predict_index), version, prediction=True)
+    if search_index:
+        search_index.append(written_train, str(train_index), version)
+        search_index.append(written_test, str(predict_index), version)
     n_train = written_train.count()
     n_test = written_test.count()
     f1 = None
@@ -212,17 +221,17 @@ def train_each_file(
     matrices) on the driver.
     """
     reviews = stage_by_file(reviews, f"{work}/by_file")
-    files = files_in_order(reviews)
-    versions = [version_name(p) for p in files]
-    parents = [None, *versions[:-1]]
 
-    def one(i: int) -> dict:
-        rows = reviews.filter(F.col("file_path") == F.lit(files[i]))
-        recipe = recipe_factory() if recipe_factory else None
-        return run_cycle(spark, rows, files[i], now, work, versions[i], parents[i], recipe)
+    def one(path: str, version: str, parent: str | None) -> None:
+        rows = reviews.filter(F.col("file_path") == F.lit(path))
+        run_cycle(spark, rows, path, now, work, version, parent, recipe_factory() if recipe_factory else None)
 
+    last = None
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(one, range(len(files))))
+        for files in batched(files_in_order(reviews), FILES_AT_ONCE):
+            versions = [version_name(path) for path in files]
+            list(pool.map(one, files, versions, [last, *versions[:-1]]))
+            last = versions[-1]
     return read_registry(spark, work)
 
 

@@ -25,24 +25,25 @@ def listing_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_usable_listing_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing page, the first attempt (of at most 101) showing result blocks."""
-    pages = crawl.listing_pages(table(spark, data_dir, "listing_fetches"))
+    pages = crawl.listing_pages(table(spark, data_dir, "listing_fetches"), with_blocks=False)
     return pages.select("crawl_id", "category", "page", "fetch_id", "attempt", "n_attempts", "usable")
 
 
 def first_usable_review_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review page, the first attempt (of at most 11) showing review blocks."""
-    parsed = crawl.parse_review_fetches(table(spark, data_dir, "review_fetches"))
+    parsed = crawl.parse_review_fetches(table(spark, data_dir, "review_fetches"), with_blocks=False)
     pages = crawl.first_usable_fetch(parsed, ["crawl_id", "asin", "page"], crawl.REVIEW_MAX_ATTEMPTS)
     return pages.select("crawl_id", "asin", "page", "fetch_id", "attempt", "n_attempts", "usable")
 
 
-def _review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.review_pages(table(spark, data_dir, "review_fetches"), last_page=crawl.REVIEW_LAST_PAGE)
+def _review_pages(spark: SparkSession, data_dir: str, with_blocks: bool = True) -> DataFrame:
+    fetches = table(spark, data_dir, "review_fetches")
+    return crawl.review_pages(fetches, last_page=crawl.REVIEW_LAST_PAGE, with_blocks=with_blocks)
 
 
 def cut_off_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review pages kept by the walk: page 1 up to the first empty or missing page."""
-    return crawl.cut_off_pagination(_review_pages(spark, data_dir))
+    return crawl.cut_off_pagination(_review_pages(spark, data_dir, with_blocks=False))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:

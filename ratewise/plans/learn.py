@@ -216,8 +216,8 @@ def _saved_model(spark: SparkSession, data_dir: str):
 
 def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file in flush order: reload the saved recipe, fit it, save it again under a new version."""
-    reviews = _archive(spark, data_dir)
     root = storage.work_dir(spark, "recipes")
+    reviews = training.stage_by_file(_archive(spark, data_dir), f"{root}/by_file")
     rows, parent = [], None
     for path in training.files_in_order(reviews):
         version = training.version_name(path)
