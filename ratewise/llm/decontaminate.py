@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.text import join_results, mixed, slices, split_words, text_key, word_hashes
+from ratewise.llm.text import RollingHash, join_results, mixed, slices, split_words, text_key, word_hashes
 
 MAX_EDITS = 0.15  # of an item's words
 MIN_WORDS = 8  # shorter items are found only word for word
@@ -70,16 +70,23 @@ def edit_distance(one: np.ndarray, other: np.ndarray, anywhere: bool = False) ->
 
 
 class Items:
-    """A block of benchmark items, indexed by the keys of their walks."""
+    """A block of benchmark items: long ones indexed by the keys of their walks, short ones by a hash of all their words."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words, starts = normal_words(pa.array(texts, pa.string()))
         sizes = np.diff(starts)
-        filled = np.flatnonzero(sizes > 0)
-        self.ids = np.array(ids, np.int64)[filled]
-        self.words = [words[starts[k] : starts[k + 1]] for k in filled]
-        self.sizes = sizes[filled]
-        self.allowed = np.where(self.sizes >= MIN_WORDS, (self.sizes * MAX_EDITS).astype(np.int64), 0)
+        whole, ids = RollingHash(words), np.array(ids, np.int64)
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(sizes[(sizes > 0) & (sizes < MIN_WORDS)]).tolist():
+            same = np.flatnonzero(sizes == size)
+            hashes = whole.of(size)[starts[same]]
+            order = np.argsort(hashes, kind="stable")
+            self.short[size] = hashes[order], ids[same[order]]
+        long = np.flatnonzero(sizes >= MIN_WORDS)
+        self.ids = ids[long]
+        self.words = [words[starts[k] : starts[k + 1]] for k in long]
+        self.sizes = sizes[long]
+        self.allowed = (self.sizes * MAX_EDITS).astype(np.int64)
         self.pairs = np.unique(np.concatenate([self._pairs(w) for w in self.words] or [np.zeros(0, np.uint64)]))
         self.small = np.zeros(1 << 20, bool)
         self.small[(self.pairs & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
@@ -96,8 +103,22 @@ class Items:
 
     @staticmethod
     def _pairs(words: np.ndarray) -> np.ndarray:
-        """Hashes of neighbouring words; a single word is paired with nothing."""
-        return mixed(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else mixed(words)
+        """Hashes of neighbouring words."""
+        return mixed(words[:-1] * np.uint64(3) + words[1:])
+
+    def exact(self, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """(row, item_id, start, words, 0) of the first occurrence of every short item in every text."""
+        found = []
+        rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        rolling = RollingHash(words) if self.short else None
+        for size, (hashes, ids) in self.short.items():
+            runs = rolling.of(size)
+            at = np.flatnonzero(np.isin(runs, hashes) & (rows[: len(runs)] == rows[size - 1 :][: len(runs)]))
+            low, high = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], side="right")
+            at, item = np.repeat(at, high - low), ids[_ranges(low, high - low)]
+            _, first = np.unique(np.stack([rows[at], item], axis=1), axis=0, return_index=True)
+            found += [(row, k, start, size, 0) for row, k, start in zip(rows[at[first]].tolist(), item[first].tolist(), (at - starts[rows[at]])[first].tolist(), strict=True)]
+        return found
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """(row, item, start) of document windows that share a walk's key with an item.
@@ -108,21 +129,18 @@ class Items:
         """
         if not len(words) or not len(self.ids):
             return np.zeros((0, 3), np.int64)
-        pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
+        pairs = self._pairs(words)
         known = self.small[(pairs & np.uint64((1 << 20) - 1)).astype(np.int64)]
         maybe = np.flatnonzero(known)
         known[maybe] = np.isin(pairs[maybe], self.pairs)
         sums = np.concatenate([[0], np.cumsum(known), [known.sum()]])
-        least = int(self.sizes.min())
         rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         near = np.zeros(len(words), bool)
         for size in np.unique(self.sizes):
-            need = max(0, size - 1 - 2 * int(size * MAX_EDITS if size >= MIN_WORDS else 0))
+            need = size - 1 - 2 * int(size * MAX_EDITS)
             stop = np.minimum(np.arange(len(words)) + size - 1 + int(size * MAX_EDITS), len(words))
             dense = sums[stop] - sums[: len(words)] >= need
             near |= dense
-        if least == 1:
-            near |= np.isin(mixed(words), self.pairs)
         at = np.flatnonzero(near)
         # Windows begin where an item, or a later part of one, may begin.
         at = np.unique((at[:, None] + np.arange(0, 4 * MIN_WORDS, MIN_WORDS)).ravel())
@@ -151,7 +169,7 @@ class Items:
             if edits <= slack and (known is None or edits < known[0]):
                 _, length = edit_distance(self.words[item][::-1], window[:end][::-1])
                 best[row, item] = (edits, first + end - length, length)
-        return [(row, int(self.ids[item]), int(first - starts[row]), length, edits) for (row, item), (edits, first, length) in sorted(best.items())]
+        return self.exact(words, starts) + [(row, int(self.ids[item]), int(first - starts[row]), length, edits) for (row, item), (edits, first, length) in sorted(best.items())]
 
 
 _LEAKS = "doc_id long, text_key long, item_id long, start long, n_words long, edits long"

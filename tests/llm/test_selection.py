@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,16 @@ def test_benchmark_items(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items():
+    """Items under eight words are found within running text, word for word, and not across two texts."""
+    rng = random.Random(2)
+    items = [" ".join(f"w{size}x{k}" for k in range(size)) for size in range(1, 8)]
+    texts = [" ".join([*rng.choices("abcdefgh", k=20), item.upper() + ",", *rng.choices("abcdefgh", k=20)]) for item in items]
+    texts += ["w3x0 w3x1", "w3x2 w5x0 w5x1 w5x2 new w5x4"]
+    found = decontaminate.Items(list(range(1, 8)), items).matches(pa.array(texts))
+    assert sorted(found) == [(size - 1, size, 20, size, 0) for size in range(1, 8)]
+
+
 def test_licenses(docs, spark):
     notices = [(2000, "prose\nReleased under the MIT License."), (2001, "Licensed under the Apache License, Version 1.1."), (2002, "she was released under the bridge")]
     out = licenses.find_licenses(docs.select("doc_id", "text").unionByName(spark.createDataFrame(notices, "doc_id long, text string"))).collect()
