@@ -1,12 +1,13 @@
 """Find benchmark items in documents, allowing for edits.
 
-The CGK random walk embeds word sequences so that few edits between them
-become few differing positions.  Repeated bit sampling of the embeddings finds
-candidate windows of an item's size, and the exact edit distance decides.
+The CGK random walk embeds word sequences so that equal stretches get equal
+embeddings.  Short walks from starts spread over each item find candidate
+windows of the item's size, and the exact edit distance decides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,11 @@ from ratewise.llm.text import RollingHash, join_results, mixed, slices, split_wo
 MAX_EDITS = 0.15  # of an item's words
 MIN_WORDS = 8  # shorter items are found only word for word
 ITEMS_AT_ONCE = 50_000
-WALKS = 24  # independent random walks
-SAMPLED = 8  # positions compared in each
+PART_WORDS = 4  # an item within the allowed edits keeps a part of so many words at least
+STEPS = 6  # of a walk
+MISSED = 1e-5  # of the items at the full 15% of edits, at most
+# A walk reads exactly a part's words when it moves on after PART_WORDS - 1 of the steps before its last.
+WALKS = math.ceil(math.log(MISSED) / math.log(1 - math.comb(STEPS - 1, PART_WORDS - 1) / 2 ** (STEPS - 1)))
 _SEED = 0xA0761D6478BD642F
 
 
@@ -37,23 +41,22 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
-    """One LSH key per window: words sampled from its CGK embedding.
+def walk_keys(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """One LSH key per start: the CGK embedding of the words from there on; and whether the key counts.
 
-    At step j the walk notes the word it stands on and moves on when a random
-    bit, drawn for j and that word, says so.  The steps sampled are the same
-    for all windows, within the length of the shortest item.
+    At each step the walk notes the word it stands on and moves on when a
+    random bit, drawn for the step and that word, says so.  Keys of walks that
+    read fewer than ``PART_WORDS`` words, or leave the words before ``stops``,
+    say too little and don't count.
     """
-    rng = np.random.default_rng(walk)
-    steps = np.sort(rng.choice(2 * MIN_WORDS, SAMPLED, replace=False))
-    at, keys = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64)
-    for step in range(int(steps[-1]) + 1):
-        word = np.where(at < sizes, words[np.minimum(starts + at, len(words) - 1)], 0)
-        drawn = mixed(word ^ np.uint64(_SEED * (1 + step + 1000 * walk) % (1 << 64)))
-        if step in steps:
-            keys = mixed(keys ^ word)
-        at += (drawn & np.uint64(1)).astype(np.int64)
-    return mixed(keys ^ np.uint64(walk))
+    at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
+    for step in range(STEPS):
+        word = words[np.minimum(at, len(words) - 1)]
+        keys = mixed(keys ^ word)
+        if step < STEPS - 1:
+            drawn = mixed(word ^ np.uint64(_SEED * (1 + step + 1000 * walk) % (1 << 64)))
+            at += (drawn & np.uint64(1)).astype(np.int64)
+    return mixed(keys ^ np.uint64(walk)), (at - starts >= PART_WORDS - 1) & (at < stops)
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
@@ -90,16 +93,21 @@ class Items:
         self.pairs = np.unique(np.concatenate([self._pairs(w) for w in self.words] or [np.zeros(0, np.uint64)]))
         self.small = np.zeros(1 << 20, bool)
         self.small[(self.pairs & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-        # The walk may start at the item's first word, or behind an edited beginning.
-        item, skip = np.divmod(np.arange(len(self.sizes) * 4), 4)
-        skip = skip * MIN_WORDS
-        use = (skip == 0) | (skip + 2 * MIN_WORDS <= self.sizes[item] if len(item) else False)
-        self.item, self.skip = item[use], skip[use]
-        flat = np.concatenate(self.words) if self.words else np.zeros(0, np.uint64)
-        begin = (np.cumsum(self.sizes) - self.sizes)[self.item] + self.skip
-        keys = [walk_keys(flat, begin, self.sizes[self.item] - self.skip, walk) for walk in range(WALKS)] if len(flat) else [np.zeros(0, np.uint64)]
-        self.order = np.argsort(np.concatenate(keys), kind="stable")
-        self.keys = np.concatenate(keys)[self.order]
+        # One part more than edits allowed: at least one part has no edit.
+        parts = self.allowed + 1
+        self.item = np.repeat(np.arange(len(self.sizes)), parts)
+        part = _ranges(np.zeros(len(parts), np.int64), parts)
+        self.skip = part * self.sizes[self.item] // parts[self.item]
+        stop = (part + 1) * self.sizes[self.item] // parts[self.item]
+        flat = np.concatenate([*self.words, np.zeros(0, np.uint64)])
+        begin = (np.cumsum(self.sizes) - self.sizes)[self.item]
+        keys, entries = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for walk in range(WALKS if len(flat) else 0):
+            key, counts = walk_keys(flat, begin + self.skip, begin + stop, walk)
+            keys.append(key[counts])
+            entries.append(np.flatnonzero(counts))
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        self.keys, self.entries = np.concatenate(keys)[order], np.concatenate(entries)[order]
 
     @staticmethod
     def _pairs(words: np.ndarray) -> np.ndarray:
@@ -135,22 +143,22 @@ class Items:
         known[maybe] = np.isin(pairs[maybe], self.pairs)
         sums = np.concatenate([[0], np.cumsum(known), [known.sum()]])
         rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        near = np.zeros(len(words), bool)
+        ends = np.zeros(len(words), np.int64)  # of the longest such window from each word
         for size in np.unique(self.sizes):
             need = size - 1 - 2 * int(size * MAX_EDITS)
             stop = np.minimum(np.arange(len(words)) + size - 1 + int(size * MAX_EDITS), len(words))
             dense = sums[stop] - sums[: len(words)] >= need
-            near |= dense
-        at = np.flatnonzero(near)
-        # Windows begin where an item, or a later part of one, may begin.
-        at = np.unique((at[:, None] + np.arange(0, 4 * MIN_WORDS, MIN_WORDS)).ravel())
-        at = at[at < len(words)]
+            dense = np.flatnonzero(dense)
+            ends[dense] = stop[dense] + 1
+        # An item's unedited part may begin anywhere in these windows.
+        inside = np.flatnonzero(np.maximum.accumulate(ends) > np.arange(len(words)))
         found = []
         for walk in range(WALKS):
-            keys = walk_keys(words, at, starts[rows[at] + 1] - at, walk)
+            keys, counts = walk_keys(words, inside, starts[rows[inside] + 1], walk)
+            at, keys = inside[counts], keys[counts]
             low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
             hits = np.repeat(np.arange(len(at)), high - low)
-            entry = self.order[_ranges(low, high - low)] % len(self.item)
+            entry = self.entries[_ranges(low, high - low)]
             found.append(np.stack([rows[at[hits]], self.item[entry], at[hits] - self.skip[entry]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 

@@ -66,6 +66,22 @@ def test_benchmark_items(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 14, 16, 20, 23, 27, 40, 60])
+def test_benchmark_items_at_the_bound(size):
+    """Items of every size are found with the full 15% of their words edited."""
+    rng = random.Random(size)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    items = [rng.choices(vocabulary, k=size) for _ in range(100)]
+    texts = []
+    for item in items:
+        passage = list(item)
+        for at in rng.sample(range(size), size * 15 // 100):
+            passage[at] = rng.choice(["", "new", passage[at] + " more"])
+        texts.append(" ".join([*rng.choices(vocabulary, k=30), *passage, *rng.choices(vocabulary, k=30)]))
+    found = decontaminate.Items(list(range(100)), [" ".join(item) for item in items]).matches(pa.array(texts))
+    assert [(row, item) for row, item, *_ in found] == [(k, k) for k in range(100)]
+
+
 def test_short_benchmark_items():
     """Items under eight words are found within running text, word for word, and not across two texts."""
     rng = random.Random(2)
