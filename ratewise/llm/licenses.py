@@ -1,13 +1,15 @@
 """Find licence notices in documents.
 
-A logistic regression over hashed word n-grams names the licence family of a
-paragraph, or calls it unknown.  The bar for a family is set on held-out
-paragraphs without a licence, and a comparison with the family's own wording
-confirms each prediction.
+Passages with most of a known notice's word pairs are looked up first, however
+their lines are wrapped.  A logistic regression over hashed word n-grams names
+the licence family of a passage, or calls it unknown.  The bar for a family is
+set on held-out paragraphs without a licence, and a comparison with the
+family's own wording confirms each prediction.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -191,31 +193,105 @@ def wording(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[str
     return out, list(NOTICES)
 
 
+def _notice_pairs() -> list[tuple[np.ndarray, int]]:
+    """Of each known notice: its distinct word pairs, sorted, and its number of words."""
+    words, starts = paragraph_words(pa.array([notice for notices in NOTICES.values() for notice in notices]))
+    _, (rows, pairs), _ = _ngrams(words, starts)
+    return [(np.unique(pairs[rows == k]), int(size)) for k, size in enumerate(np.diff(starts))]
+
+
+def passages(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """(start, stop) of the words of every passage that may be a notice, in order.
+
+    A passage has at least ``WORDING`` of a notice's word pairs within twice
+    the notice's length and doesn't leave its text.  Of overlapping ones for
+    the same notice the fullest counts; those for different notices are joined.
+    """
+    if len(words) < 2:
+        return np.zeros((0, 2), np.int64)
+    notices = _notice_pairs()
+    pairs = mixed(words[:-1] * np.uint64(31) + words[1:])
+    low = np.uint64((1 << 16) - 1)
+    every = np.unique(np.concatenate([own for own, _ in notices]))
+    small = np.zeros(1 << 16, bool)
+    small[(every & low).astype(np.int64)] = True
+    inside = np.ones(len(pairs), bool)
+    edges = starts[1:-1]
+    inside[edges[(edges > 0) & (edges <= len(pairs))] - 1] = False
+    at = np.flatnonzero(small[(pairs & low).astype(np.int64)] & inside)
+    at = at[np.isin(pairs[at], every)]
+    text = np.searchsorted(starts, at, side="right")
+    found = []
+    for own, size in notices:
+        hit = np.isin(pairs[at], own)
+        places, texts = at[hit], text[hit]
+        need = int(np.ceil(WORDING * len(own) - 1e-9))
+        last = np.arange(len(places)) + need - 1
+        first = np.flatnonzero(last < len(places))
+        last = last[first]
+        first = first[(places[last] - places[first] < 2 * size) & (texts[last] == texts[first])]
+        spans = []
+        for k in first.tolist():
+            stop = min(np.searchsorted(places, places[k] + 2 * size), np.searchsorted(texts, texts[k], side="right"))
+            _, new = np.unique(pairs[places[k:stop]], return_index=True)
+            if len(new) >= need:
+                spans.append((-len(new), int(places[k + new.max()] - places[k]), int(places[k])))
+        found += _fullest(spans)
+    joined: list[list[int]] = []
+    for start, stop in sorted(found):
+        if joined and start < joined[-1][1]:
+            joined[-1][1] = max(stop, joined[-1][1])
+        else:
+            joined.append([start, stop])
+    return np.array(joined, np.int64).reshape(-1, 2)
+
+
+def _fullest(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """(start, stop) of the best of (rank, length, start) where they overlap; the last pair adds two words."""
+    kept: list[tuple[int, int]] = []
+    for _, length, start in sorted(spans):
+        place = bisect(kept, (start, start))
+        stop = start + length + 2
+        if (place == 0 or kept[place - 1][1] <= start) and (place == len(kept) or stop <= kept[place][0]):
+            kept.insert(place, (start, stop))
+    return kept
+
+
 _FOUND = "doc_id long, text_key long, paragraph int, family string, probability double, wording double"
 
 
+def _line_of(text: str, word: int) -> int:
+    """The line, from 0, that holds the text's given word."""
+    _, starts = paragraph_words(pa.array(text.split("\n"), pa.string()))
+    return int(np.searchsorted(starts, word, side="right")) - 1
+
+
 def _scan(model: LicenseModel):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            lists = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
-            counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-            words, starts = paragraph_words(lists.flatten())
-            sure = model.probabilities(words, starts)
+            texts = batch.column("text")
+            words, starts = paragraph_words(texts)
+            spans = passages(words, starts)
+            sizes = spans[:, 1] - spans[:, 0]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            taken = np.concatenate([words[start:stop] for start, stop in spans] or [words[:0]])
+            sure = model.probabilities(taken, ends)
             best = sure[:, 1:].argmax(axis=1)
-            hits = np.flatnonzero((1 - sure[:, 0] >= model.bar) & (np.diff(starts) > 0))
-            sizes = np.diff(starts)[hits]
-            taken = np.concatenate([words[starts[k] : starts[k + 1]] for k in hits]) if len(hits) else words[:0]
-            share = wording(taken, np.concatenate([[0], np.cumsum(sizes)]))[0][np.arange(len(hits)), best[hits]]
-            hits, share = hits[share >= WORDING], share[share >= WORDING]
-            rows = np.repeat(np.arange(len(counts)), counts)[hits]
+            share = wording(taken, ends)[0][np.arange(len(spans)), best]
+            rows = np.searchsorted(starts, spans[:, 0], side="right") - 1
+            found: dict[tuple[int, int, int], tuple[float, float]] = {}
+            for k in np.flatnonzero((1 - sure[:, 0] >= model.bar) & (share >= WORDING)).tolist():
+                place = int(rows[k]), _line_of(texts[int(rows[k])].as_py(), int(spans[k, 0] - starts[rows[k]])), int(best[k])
+                found[place] = max(found.get(place, (0.0, 0.0)), (float(sure[k, 1 + best[k]]), float(share[k])))
+            rows = pa.array([row for row, _, _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(rows)),
-                    batch.column("text_key").take(pa.array(rows)),
-                    pa.array((hits - (np.cumsum(counts) - counts)[rows]).astype(np.int32)),
-                    pa.array([model.families[1 + k] for k in best[hits]], pa.string()),
-                    pa.array(sure[hits, 1 + best[hits]].astype(np.float64)),
-                    pa.array(share),
+                    batch.column("doc_id").take(rows),
+                    batch.column("text_key").take(rows),
+                    pa.array([line for _, line, _ in found], pa.int32()),
+                    pa.array([model.families[1 + family] for _, _, family in found], pa.string()),
+                    pa.array([probability for probability, _ in found.values()], pa.float64()),
+                    pa.array([part for _, part in found.values()], pa.float64()),
                 ],
                 names=["doc_id", "text_key", "paragraph", "family", "probability", "wording"],
             )
@@ -224,10 +300,10 @@ def _scan(model: LicenseModel):
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
-    """Every paragraph (line) that holds a licence notice.
+    """Every line on which a licence notice begins; the notice may go on over further lines.
 
-    Returns doc_id, text_key, paragraph (from 0), family, its probability, and
-    the share of the notice's wording found.  Documents without a notice, null
+    Returns doc_id, text_key, paragraph (the line, from 0), family, its
+    probability, and the share of the notice's wording found.  Documents without a notice, null
     and empty texts give no rows.
     """
     model = model or train_license_model(docs)

@@ -1,6 +1,7 @@
 """Language ID, licences, decontamination, page text, mixing and URL rules on made-up rows."""
 
 import random
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -92,12 +93,40 @@ def test_short_benchmark_items():
     assert sorted(found) == [(size - 1, size, 20, size, 0) for size in range(1, 8)]
 
 
+@pytest.fixture(scope="module")
+def license_model(docs):
+    return licenses.train_license_model(docs)
+
+
 def test_licenses(docs, spark):
     notices = [(2000, "prose\nReleased under the MIT License."), (2001, "Licensed under the Apache License, Version 1.1."), (2002, "she was released under the bridge")]
     out = licenses.find_licenses(docs.select("doc_id", "text").unionByName(spark.createDataFrame(notices, "doc_id long, text string"))).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in out) == [(2000, 1, "MIT"), (2001, 0, "Apache")]
 
 
+@pytest.mark.parametrize("width", [30, 72, 80, 1000])
+def test_wrapped_licenses(spark, license_model, width):
+    """Notices are found however their lines are wrapped, also as comments and within prose."""
+    headers = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+        ' (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,'
+        " publish, distribute, sublicense, and/or sell copies of the Software.",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+        " conditions are met: 1. Redistributions of source code must retain the above copyright notice.",
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Apache": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    }
+    prose = " ".join(COMMON["en"].split() * 4)
+    rows = []
+    for k, header in enumerate(headers.values()):
+        rows.append((k, "first line\n\n" + "\n".join(f" * {line}" for line in textwrap.wrap(header, width))))
+        rows.append((k + 10, "\n".join(textwrap.wrap(f"{prose} {header} {prose}", width))))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_model).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(k + more, family) for more in (0, 10) for k, family in enumerate(headers)]
+    assert {r.paragraph for r in found if r.doc_id < 10} == {2}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
