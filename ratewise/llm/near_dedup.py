@@ -152,14 +152,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     )
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, unnamed: bool = False) -> DataFrame:
     """The near-duplicate group of every document.
 
     Documents are linked when their sets of five-word shingles have a Jaccard
     similarity of at least 0.75.  Returns doc_id, text_key, n_shingles and
     component_id, the smallest doc_id that links lead to; one row per distinct
     doc_id and text.  Documents without words are linked with nothing, and
-    rows without a doc_id join no group: their component_id is null.
+    rows without a doc_id join no group, unless ``unnamed`` is set; their
+    component_id is null.  ``first`` is true for one doc_id and text of each
+    group: the smallest doc_id, or a text without one where no other is left.
 
     Equal sets are one node of the graph.  Within a band's bucket, nodes are
     first compared with a few pivots.  Only nodes that are still in different
@@ -170,8 +172,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     signed = stored(keyed.mapInArrow(_signatures, _SIGNATURES).distinct(), 50_000)
     same_set = ["n_shingles", "sum", "xor"]
-    linked = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = linked.groupBy(same_set).agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("first"))
+    linked = signed.where("n_shingles > 0" if unnamed else "n_shingles > 0 and doc_id is not null")
+    sets = linked.groupBy(same_set).agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "bands")).alias("first"))
     sets = stored(sets.select(*same_set, F.xxhash64("first.doc_id", "first.text_key").alias("node"), "first.doc_id", "first.text_key", "first.bands"), 50_000)
 
     members = sets.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
@@ -206,15 +208,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     else:
         links = links.unionByName(stored(_confirmed(stored(_rare_shingle_pairs(grouped, sizes, texts), 5_000), sets, texts)))
 
-    ids = sets.select(*same_set, "node", "doc_id")
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
+    ids = sets.select(*same_set, "node", own.alias("id"))
     placed = ids.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = placed.join(least, "component").select(*same_set, "component_id")
+    least = placed.groupBy("component").agg(F.min("id").alias("least"))
+    found = placed.join(least, "component").select(*same_set, "least")
     return (
         signed.drop("bands")
         .join(found, same_set, "left")
-        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-        .select("doc_id", "text_key", "n_shingles", "component_id")
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("least.doc_id", "doc_id")))
+        .withColumn("first", F.col("least").isNull() | (F.col("least.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("least.text_key") == F.col("text_key"))))
+        .select("doc_id", "text_key", "n_shingles", "component_id", "first")
     )
 
 
@@ -300,6 +304,14 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns; rows without a doc_id stay."""
-    found = join_results(docs, near_duplicate_groups(docs).where("doc_id = component_id or component_id is null"), "inner")
-    return found.select("row.*")
+    """Exactly one row of each near-duplicate group, with all its columns.
+
+    Rows without a doc_id take part, and so do rows that share one.  Of rows
+    with the same doc_id and text one stays.
+    """
+    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("unnamed"), "text_key"]
+    kept = near_duplicate_groups(docs, unnamed=True).where("first").select(*key)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key")).select("row", *key)
+    # Joined by the same key, so rows needn't be dealt out again to find repeated ones.
+    names = ["id", "unnamed", "text_key"]
+    return rows.join(kept, names, "left_semi").dropDuplicates(names).select("row.*")

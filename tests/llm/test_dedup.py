@@ -113,6 +113,16 @@ def test_near_duplicates(docs, rows):
     assert near_dedup.drop_near_duplicates(docs).count() == sum(row[3] for row in expected)
 
 
+def test_one_row_of_each_near_group_stays(spark):
+    """Rows loaded twice, near copies that share a doc_id, and copies without one."""
+    job_session(spark)
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[1] + " more"), (None, texts[2]), (None, texts[2]), (None, texts[2] + " more")]
+    rows += [(None, texts[3]), (5, texts[3]), (6, None), (7, "")]
+    out = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in out) == [(0, "c"), (1, "a"), (2, "b"), (5, "d"), (6, "-"), (7, "-")]
+
+
 def test_estimate_follows_similarity():
     import numpy as np
 
