@@ -107,8 +107,8 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
-def _measure(nodes: list[Node]) -> dict[int, float]:
-    """Composite text density of every node, by its identity; sets each node's sum over its children."""
+def _measure(nodes: list[Node]) -> None:
+    """Set every node's sum of its children's composite text densities."""
     for node in reversed(nodes):
         node.chars = sum(len(x.strip()) for x in node.children if isinstance(x, str))
         inner = [x for x in node.children if isinstance(x, Node) and not x.skipped]
@@ -127,19 +127,18 @@ def _measure(nodes: list[Node]) -> dict[int, float]:
         density[id(node)] = chars / max(node.tags, 1) * math.log(max(ratio, 1.0), base)
     for node in nodes:
         node.density_sum = sum(density[id(x)] for x in node.children if isinstance(x, Node) and not x.skipped)
-    return density
 
 
 def content_nodes(root: Node) -> list[Node]:
     """The nodes that hold the article, in page order.
 
     Where the page marks the article itself, around the subtree with the
-    largest density sum, that element is taken whole.  Otherwise the least
-    density on the path from that subtree to the body is the threshold:
-    siblings that reach it are further parts of the article.
+    largest density sum, that element is taken whole.  Otherwise it is the
+    smallest element around that subtree with no text outside but link lists;
+    so headings, short sections and text between elements stay.
     """
     nodes = _in_order(root)
-    density = _measure(nodes)
+    _measure(nodes)
     parent = {id(x): node for node in nodes for x in node.children if isinstance(x, Node)}
     path = [max(nodes, key=lambda node: (node.density_sum, node.chars))]
     while path[-1].tag != "body" and id(path[-1]) in parent:
@@ -147,8 +146,11 @@ def content_nodes(root: Node) -> list[Node]:
     marked = [node for node in path if node.tag in ("article", "main")]
     if marked or len(path) == 1:
         return marked[-1:] or path
-    threshold = min(density[id(node)] for node in path)
-    return [x for x in path[1].children if isinstance(x, Node) and not x.skipped and (x is path[0] or density[id(x)] >= threshold)]
+    holder = path[0]
+    for inner, node in zip(path, path[1:], strict=False):
+        if any(x.strip() if isinstance(x, str) else x is not inner and not x.skipped and x.chars > 2 * x.link_chars for x in node.children):
+            holder = node
+    return [holder]
 
 
 def _write(node: Node, out: list[str]) -> None:

@@ -134,6 +134,10 @@ def test_wrapped_licenses(spark, license_model, width):
         ("<nav>x</nav>", ""),
         ("<body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>one<b> two</b>three<br>four<p>five &eacute;</article><footer>f</footer>", "A & B one twothree four five é"),
         ("<div class='ad banner'>buy</div><div><p>long enough text here</p><p>more of it, with words</p></div><div id=comments>no</div>", "long enough text here more of it, with words"),
+        (
+            f"<body><h1>Title</h1>lead<div><section>{'<p>' + 'long text ' * 30 + '</p>'}</section><section><p>short one</p></section></div><div><p>end</p></div><ul><li><a href=/>x</a></ul>",
+            "Title lead " + "long text " * 30 + "short one end x",
+        ),
         ("<article><p>cut <script>var a='</p>'</script>off &am", "cut off &am"),
     ],
 )
