@@ -146,6 +146,9 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    Without a labelled document to learn from, all with a letter stay.
+    """
     found = identify_languages(docs, learn_profiles(training_part(docs)))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("row.text").rlike(r"\p{L}")).select("row.*")

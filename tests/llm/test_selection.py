@@ -36,6 +36,8 @@ def test_languages(docs):
     assert all(0 <= r.score <= 1 for r in out)
     assert language_id.keep_known_languages(docs).count() == 180
     assert language_id.language_report(docs.limit(0)).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.keep_known_languages(unlabelled).count() == 180
 
 
 def test_benchmark_items(spark):
