@@ -31,7 +31,7 @@ INLINE = frozenset(
 )
 # An open element of the second kind ends where one of the first begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in class, id or role that mark page furniture.
+# Names in class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus"
     " footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies"
@@ -57,7 +57,7 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     marks = " ".join("".join(found) for found in _MARKS.findall(attributes)).lower()
-    return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", marks)) or bool(_HIDDEN.search(attributes))
+    return not FURNITURE.isdisjoint(marks.split()) or bool(_HIDDEN.search(attributes))
 
 
 def parse(page: str) -> Node:
@@ -96,9 +96,29 @@ def parse(page: str) -> Node:
             stack.append(node)
     if at < len(page):
         stack[-1].children.append(page[at:])
+    _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Take back the skipping of layout elements and forms around an article or most of the page's text."""
+    nodes = [root]
+    for node in nodes:
+        if node.tag not in SKIPPED or node.tag == "form":
+            nodes.extend(x for x in node.children if isinstance(x, Node))
+    chars: dict[int, int] = {}
+    holds: set[int] = set()
+    for node in reversed(nodes):
+        inner = [x for x in node.children if isinstance(x, Node)]
+        own = 0 if node.tag in SKIPPED and node.tag != "form" else sum(len(x.strip()) for x in node.children if isinstance(x, str))
+        chars[id(node)] = own + sum(chars.get(id(x), 0) for x in inner)
+        if any(x.tag in ("article", "main") or id(x) in holds for x in inner):
+            holds.add(id(node))
+    for node in nodes:
+        if node.skipped and (node.tag not in SKIPPED or node.tag == "form"):
+            node.skipped = id(node) not in holds and 2 * chars[id(node)] <= chars[id(root)]
+
+
 def _in_order(root: Node) -> list[Node]:
     """All nodes that count, parents before children."""
     nodes = [root]

@@ -140,6 +140,9 @@ def test_wrapped_licenses(spark, license_model, width):
             f"<body><h1>Title</h1>lead<div><section>{'<p>' + 'long text ' * 30 + '</p>'}</section><section><p>short one</p></section></div><div><p>end</p></div><ul><li><a href=/>x</a></ul>",
             "Title lead " + "long text " * 30 + "short one end x",
         ),
+        ("<div class='content has-sidebar'><p>the text</p><div class=sidebar>side</div></div><p>and a longer end of it</p>", "the text and a longer end of it"),
+        ("<div id=page class='ads'><article><p>kept</p></article></div><div class=promo>buy</div><p>much more text than in the article</p>", "kept much more text than in the article"),
+        ("<form class=search><div><p>most of the text of the page</p></div></form><p>end</p>", "most of the text of the page end"),
         ("<article><p>cut <script>var a='</p>'</script>off &am", "cut off &am"),
     ],
 )
