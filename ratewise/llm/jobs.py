@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.llm import decontaminate, exact_dedup, html_text, language_id, licenses, line_dedup, mixing, near_dedup, substring_dedup, url_filter
+from ratewise.llm import (
+    clustering,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    substring_dedup,
+    url_filter,
+)
 from ratewise.plans.common import table
 from ratewise.sources.storage import checkpoint_root
 
@@ -66,3 +79,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the paragraphs that hold a licence notice, with the licence family."""
     return licenses.find_licenses(stored_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, payment cards, phone numbers and the like in every document."""
+    return personal_data.personal_data_report(stored_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all stored embeddings around 40 centroids."""
+    return clustering.cluster_report(stored_table(spark, data_dir, "embeddings"))
