@@ -11,7 +11,7 @@ from ratewise.plans.common import job_session
 from ratewise.plans.crawl import harvested_messages
 from ratewise.schemas import REVIEW_TOPIC
 from ratewise.sources import exports, topics
-from ratewise.streaming import retrain, review_stream
+from ratewise.streaming import rescue, retrain, review_stream
 
 
 def arguments() -> argparse.ArgumentParser:
@@ -23,12 +23,14 @@ def arguments() -> argparse.ArgumentParser:
     archive = services.add_parser("archive", help="review topic to dated archive files and file events")
     archive.add_argument("--topic", required=True, help="folder of the review topic")
     archive.add_argument("--root", required=True, help="folder of the archive")
+    quarantine = services.add_parser("rescue", help="quarantined messages with a separator in their body to archive files")
+    quarantine.add_argument("--root", required=True, help="folder of the archive")
     train = services.add_parser("train", help="one model per announced archive file")
     train.add_argument("--events", required=True, help="folder of the file-event topic")
     train.add_argument("--start-version", type=int, help="version that the first new model follows")
     train.add_argument("--connector", help="Spark connector of a search service that also gets the documents")
     train.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of that connector")
-    for service in (archive, train):
+    for service in (archive, quarantine, train):
         service.add_argument("--work", required=True, help="shared folder for outputs and the checkpoint")
     return parser
 
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
         topics.append_messages(spark, harvested_messages(spark, args.tables, int(time.time())), args.topic, REVIEW_TOPIC)
     elif args.service == "archive":
         review_stream.archive_stream(spark, args.topic, args.work, f"{args.work}/checkpoint", None, args.root)
+    elif args.service == "rescue":
+        rescue.rescue_quarantine(spark, args.work, args.root, int(time.time()))
     else:
         now = int(time.time())
         options = dict(option.split("=", 1) for option in args.option)

@@ -82,6 +82,53 @@ def review_frontier(products: DataFrame, template: str = REVIEW_URL_TEMPLATE, la
     return paged.withColumn("url", _fill(template, asin=F.col("asin"), page=F.col("page")))
 
 
+def remaining_frontier(
+    categories: DataFrame,
+    listing_fetches: DataFrame,
+    review_fetches: DataFrame,
+    listing_template: str = LISTING_URL_TEMPLATE,
+    review_template: str = REVIEW_URL_TEMPLATE,
+) -> DataFrame:
+    """Every page that a stopped crawl still has to fetch, with the number of its next attempt.
+
+    A listing page is left while no attempt shows result blocks and attempts
+    remain.  Of a product's review pages only the one after its unbroken run
+    from page 1 can be left: the walk doesn't know yet whether there are more.
+    Products count once they are seen on a usable listing page.
+    """
+    # One walk per crawl and seed: the seed list is one small file.
+    seeds = categories.select(F.collect_set("category")).scalar()
+    walks = listing_fetches.select("crawl_id").distinct().withColumn("target", F.explode(seeds))
+    listed = walks.withColumn("page", F.explode(F.sequence(F.lit(LISTING_FIRST_PAGE), F.lit(LISTING_LAST_PAGE))))
+    usable = listing_pages(listing_fetches, with_blocks=False).filter("usable")
+    listings = (
+        listed.join(usable.select("crawl_id", F.col("category").alias("target"), "page"), ["crawl_id", "target", "page"], "left_anti")
+        .join(_last_attempts(listing_fetches, "category"), ["crawl_id", "target", "page"], "left")
+        .filter(F.coalesce("last_attempt", F.lit(0)) < LISTING_MAX_ATTEMPTS)
+        .withColumn("kind", F.lit("listing"))
+        .withColumn("url", _fill(listing_template, category=F.col("target"), page=F.col("page")))
+    )
+    products = extract_products(listing_pages(listing_fetches)).select("crawl_id", "asin").distinct()
+    kept = review_pages(review_fetches, last_page=REVIEW_LAST_PAGE, with_blocks=False).filter("kept")
+    walked = kept.groupBy("crawl_id", "asin").agg(F.max("page").alias("walked"))
+    reviews = (
+        products.join(walked, ["crawl_id", "asin"], "left")
+        .select("crawl_id", F.col("asin").alias("target"), (F.coalesce("walked", F.lit(0)) + 1).alias("page"))
+        .filter(F.col("page") <= REVIEW_LAST_PAGE)
+        .join(_last_attempts(review_fetches, "asin"), ["crawl_id", "target", "page"], "left")
+        .filter(F.coalesce("last_attempt", F.lit(0)) < REVIEW_MAX_ATTEMPTS)
+        .withColumn("kind", F.lit("review"))
+        .withColumn("url", _fill(review_template, asin=F.col("target"), page=F.col("page")))
+    )
+    next_attempt = (F.coalesce("last_attempt", F.lit(0)) + 1).alias("next_attempt")
+    return listings.unionByName(reviews).select("crawl_id", "kind", "target", "page", next_attempt, "url")
+
+
+def _last_attempts(fetches: DataFrame, target: str) -> DataFrame:
+    """The highest stored attempt number of each page, whatever it returned."""
+    return fetches.groupBy("crawl_id", F.col(target).alias("target"), "page").agg(F.max("attempt").alias("last_attempt"))
+
+
 # ------------------------------------------------------------------ parsing
 
 

@@ -129,6 +129,38 @@ def decode_with_reasons(messages: DataFrame, now: int, keep=("partition", "offse
     )
 
 
+def recover_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """Every rejected message, read from both ends where its body held the separator.
+
+    With more than seven fields the first two and the last four are taken as
+    they stand, and all between is the body, joined by the separator again.
+    ``recovered`` says whether rating, price and time are then valid; the
+    record's fields are NULL otherwise.  ``reason`` is the one it was rejected for.
+    """
+    df = _with_fields(messages)
+    fields, n = F.col("_fields"), F.size("_fields")
+    df = rejected(df.withColumn("reason", _reason(fields, F.col("_text"))))
+    from_end = lambda k: F.get(fields, n - k)
+    rating, price, time = codec.field(fields, 2), from_end(2), from_end(1)
+    valid = codec.is_plain_decimal(rating) & codec.price_is_valid(price) & codec.is_plain_decimal(time)
+    crawled = codec.truncate_plain_decimal(time)
+    recovered = F.coalesce((F.col("reason") == "field_count") & (n > 7) & valid & crawled.isNotNull(), F.lit(False))
+    # A slice must not have a negative length, whichever branch is taken.
+    body = F.array_join(F.slice(fields, 3, F.greatest(n - 6, F.lit(0))), codec.SEPARATOR)
+    record = {
+        "title": codec.field(fields, 1),
+        "rating": codec.parse_plain_float(rating),
+        "content": body,
+        "category": from_end(4),
+        "asin": from_end(3),
+        "price": codec.parse_price(price),
+        "crawled_timestamp": crawled,
+    }
+    return df.withColumn("recovered", recovered).select(
+        *keep, "reason", "recovered", *[F.when(F.col("recovered"), value).alias(name) for name, value in record.items()]
+    )
+
+
 def normalize_prices(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Field 6 of UTF-8 messages with six or more fields, parsed as a price."""
     df = _with_fields(messages).filter(
@@ -177,6 +209,7 @@ __all__ = [
     "normalize_prices",
     "quarantine_bad_messages",
     "quarantine_reason_counts",
+    "recover_messages",
     "rejected",
     "review_records",
 ]

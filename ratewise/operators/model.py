@@ -26,19 +26,19 @@ MAX_ITER = 10
 REG_PARAM = 0.01
 
 
-def _classifier(label: str = "rating") -> LogisticRegression:
-    return LogisticRegression(maxIter=MAX_ITER, regParam=REG_PARAM, labelCol=label)
+def _classifier(label: str = "rating", reg_param: float = REG_PARAM) -> LogisticRegression:
+    return LogisticRegression(maxIter=MAX_ITER, regParam=reg_param, labelCol=label)
 
 
 def rating_recipe(
-    num_features: int = DEFAULT_NUM_FEATURES, label: str = "rating", raw_text: bool = False
+    num_features: int = DEFAULT_NUM_FEATURES, label: str = "rating", raw_text: bool = False, reg_param: float = REG_PARAM
 ) -> Pipeline:
     """Hashed counts of prepared tokens, then logistic regression on ``label``.
 
     With ``raw_text`` the recipe starts with ``TextPreparer``, so it takes a
     table that has only ``content``.
     """
-    stages = [HashingTF(inputCol="process", outputCol="features", numFeatures=num_features), _classifier(label)]
+    stages = [HashingTF(inputCol="process", outputCol="features", numFeatures=num_features), _classifier(label, reg_param)]
     if raw_text:
         stages.insert(0, TextPreparer(inputCol="content", outputCol="process"))
     return Pipeline(stages=stages)

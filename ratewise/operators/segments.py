@@ -86,7 +86,7 @@ def publish_file_events(
     manifest: DataFrame,
     topic_dir: str,
     manifest_dir: str,
-    batch_id: int,
+    batch_id: int | str,
     topic: str = FILE_EVENT_TOPIC,
     kafka_options: dict | None = None,
 ) -> bool:

@@ -22,10 +22,10 @@ import datetime as _dt
 import hashlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -75,6 +75,11 @@ def batch_date(epoch: int | None) -> str | None:
     return _dt.datetime.fromtimestamp(epoch, tz=_dt.timezone.utc).strftime("%m-%d-%Y")
 
 
+def index_name(prefix: str, date: str | None) -> str:
+    """A daily index; files without a time in their name share one."""
+    return f"{prefix}{date or 'undated'}"
+
+
 def version_name(path: str) -> str:
     """``multi-class_<yyyyMMddHHmmss>_<file id>`` from the file's flush time.
 
@@ -90,6 +95,14 @@ def version_name(path: str) -> str:
     return f"{VERSION_PREFIX}_{stamp}_{file_id}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
+def version_text(path: Column) -> Column:
+    """:func:`version_name` as a column expression."""
+    epoch = times.file_epoch(path)
+    stamp = F.coalesce(F.date_format(F.timestamp_seconds(epoch), "yyyyMMddHHmmss"), F.lit("00000000000000"))
+    file_id = F.coalesce(epoch.cast("string"), F.replace(times.file_name(path), F.lit("."), F.lit("_")))
+    return F.concat_ws("_", F.lit(VERSION_PREFIX), stamp, file_id, F.substring(F.sha2(path, 256), 1, 8))
+
+
 def files_in_order(reviews: DataFrame, path_col: str = "file_path") -> Iterator[str]:
     """Distinct archive files, in order of the epoch in their names (then name), fetched piece by piece."""
     epoch = times.file_epoch(F.col(path_col)).asc_nulls_last()
@@ -137,16 +150,15 @@ def run_cycle(
         model.save_model(fitted, f"{work}/models/{version}")
         scored = model.predict_ratings(fitted, test)
     sink = f"{work}/indices"
-    train_docs = exports.training_documents(train, now, index=train_index)
-    predict_docs = exports.prediction_documents(scored, now, index=predict_index)
-    exports.write_documents(train_docs, sink, str(train_index), version)
-    exports.write_documents(predict_docs, sink, str(predict_index), version)
+    into_train, into_predict = index_name(times.TRAIN_INDEX_PREFIX, date), index_name(times.PREDICT_INDEX_PREFIX, date)
+    exports.write_documents(exports.training_documents(train, now, index=into_train), sink, into_train, version)
+    exports.write_documents(exports.prediction_documents(scored, now, index=into_predict), sink, into_predict, version)
 
-    written_train = exports.read_segment(spark, sink, str(train_index), version)
-    written_test = exports.read_segment(spark, sink, str(predict_index), version, prediction=True)
+    written_train = exports.read_segment(spark, sink, into_train, version)
+    written_test = exports.read_segment(spark, sink, into_predict, version, prediction=True)
     if search_index:
-        search_index.append(written_train, str(train_index), version)
-        search_index.append(written_test, str(predict_index), version)
+        search_index.append(written_train, into_train, version)
+        search_index.append(written_test, into_predict, version)
     n_train = written_train.count()
     n_test = written_test.count()
     f1 = None
@@ -235,6 +247,40 @@ def train_each_file(
     return read_registry(spark, work)
 
 
+def quality_drift(spark: SparkSession, work: str, parallelism: int = 4) -> DataFrame:
+    """Each file's model judged on the held-out rows of the file before it, next to its own.
+
+    ``work`` is where :func:`train_each_file` has trained the files.  One row
+    per file in the order of the times in their names: prev_file, n_test and
+    n_prev_test, f1 and prev_f1.  A score is NULL without held-out rows or a model.
+    """
+    by_file = spark.read.parquet(f"{work}/by_file")
+    registry = read_registry(spark, work).select("file_path", "version", "n_train", "n_test", "f1")
+    in_order = registry.orderBy(times.file_epoch(F.col("file_path")).asc_nulls_first(), "file_path")
+    files = [(row["file_path"], row["version"], row["n_train"]) for row in in_order.toLocalIterator()]
+
+    def judge(pair) -> None:
+        (previous, *_), (_, version, n_train) = pair
+        if n_train:
+            _, held_out = split_and_prepare(by_file.filter(F.col("file_path") == F.lit(previous)))
+            scored = model.predict_ratings(model.load_model(f"{work}/models/{version}"), held_out)
+            scored.select("rating", "prediction").write.mode("overwrite").parquet(f"{work}/drift/version={version}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(judge, pairwise(files)))
+    empty = spark.createDataFrame([], "rating int, prediction int, version string")
+    scored = spark.read.schema(empty.schema).parquet(f"{work}/drift") if any(n for _, _, n in files[1:]) else empty
+    quality = metrics.weighted_f1(scored, by=["version"], label="rating").select("version", F.col("weighted_f1").alias("prev_f1"))
+    links = spark.createDataFrame([(b[0], a[0]) for a, b in pairwise(files)], "file_path string, prev_file string")
+    tested = registry.select(F.col("file_path").alias("prev_file"), F.col("n_test").alias("n_prev_test"))
+    return (
+        registry.join(links, "file_path", "left")
+        .join(tested, "prev_file", "left")
+        .join(quality, "version", "left")
+        .select("file_path", "prev_file", "n_test", "n_prev_test", "f1", "prev_f1")
+    )
+
+
 def exported_documents(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
     """All training and prediction documents the cycles wrote."""
     sink = f"{work}/indices"

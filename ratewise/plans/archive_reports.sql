@@ -73,3 +73,18 @@ select file_path, strftime(any_value(file_day), '%m-%d-%Y') as batch_date, count
          - count(*) filter (where crawl_day > file_day) as n_same
 from dated
 group by file_path;
+
+-- name: product_scorecards
+-- Per product: stored rows, distinct reviews, their mean rating and label counts, categories, latest known price.
+with reviews as (select distinct asin, title, rating, content from archived_reviews),
+rated as (select asin, count(*) as n_reviews, avg(rating::double) as avg_rating from reviews group by asin),
+labels as (select asin, cast(trunc(rating) as int) as label, count(*) as n from reviews group by all),
+counted as (select asin, list({'label': label, 'n': n} order by label) as label_counts from labels group by asin),
+stored as (
+  select asin, count(*) as n_rows, list_sort(list(distinct category)) as categories
+  from archived_reviews group by asin),
+priced as (
+  select asin, price from archived_reviews where price is not null
+  qualify row_number() over (partition by asin order by crawled_timestamp desc nulls last, price desc) = 1)
+select asin, n_rows, n_reviews, avg_rating, label_counts, categories, price
+from stored join rated using (asin) join counted using (asin) left join priced using (asin);

@@ -65,6 +65,15 @@ def review_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.review_frontier(_products(spark, data_dir))
 
 
+def resume_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and review pages that the stored crawls still have to fetch."""
+    return crawl.remaining_frontier(
+        read_crawl_categories(spark, data_dir),
+        table(spark, data_dir, "listing_fetches"),
+        table(spark, data_dir, "review_fetches"),
+    )
+
+
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.extract_review_blocks(_review_pages(spark, data_dir))
 

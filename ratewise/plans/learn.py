@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text, times
-from ratewise.operators import metrics, model, prepare, split, training
+from ratewise.operators import insights, metrics, model, prepare, split, training, validation
 from ratewise.plans.common import JOB_NOW, table
 from ratewise.sources import exports, storage
 
@@ -148,6 +148,35 @@ def compare_baseline_and_rating_models(spark: SparkSession, data_dir: str) -> Da
     return spark.createDataFrame(rows, "model string, n_test bigint, f1 double, f1_majority double")
 
 
+def telling_terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 terms that best mark each star rating within each category."""
+    return insights.telling_terms(prepare.preprocess_reviews(_archive(spark, data_dir)))
+
+
+def find_contradicting_ratings(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Every archived review with the rating its text suggests, and whether the two contradict.
+
+    Each review is judged by a model that never saw its text.
+    """
+    stored = storage.work_dir(spark, "folds")
+    validation.with_fold(prepare.preprocess_reviews(_archive(spark, data_dir)), folds).write.parquet(stored)
+    scored = validation.contradictions(validation.predict_unseen(spark.read.parquet(stored), folds))
+    return scored.select("title", "content", "category", "asin", "file_path", "rating", "prediction", "contradicts")
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Choose the regularization by cross-validation on the training part, then save the fitted winner.
+
+    Test rows are scored once, by the chosen model.
+    """
+    train, test = _whole_split(spark, data_dir)
+    fitted, best, found = validation.tune_regularization(validation.with_fold(train, folds), folds)
+    model.save_model(fitted, f"{storage.work_dir(spark, 'models')}/{training.VERSION_PREFIX}_tuned")
+    _, test_f1 = _f1(model.predict_ratings(fitted, test))
+    rows = [(reg, f1, reg == best, test_f1 if reg == best else None) for reg, f1 in found.items()]
+    return spark.createDataFrame(rows, "reg_param double, mean_f1 double, chosen boolean, test_f1 double")
+
+
 def _agreement(first, second, rows: DataFrame) -> DataFrame:
     """Rows scored by two models in one pass: ``a`` and ``b`` predictions."""
     keep = rows.columns
@@ -215,7 +244,10 @@ def _saved_model(spark: SparkSession, data_dir: str):
 
 
 def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file in flush order: reload the saved recipe, fit it, save it again under a new version."""
+    """Per file in flush order: reload the saved recipe, fit it, save it again under a new version.
+
+    A file without training rows passes the recipe on unfitted.
+    """
     root = storage.work_dir(spark, "recipes")
     reviews = training.stage_by_file(_archive(spark, data_dir), f"{root}/by_file")
     rows, parent = [], None
@@ -223,12 +255,12 @@ def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
         version = training.version_name(path)
         recipe = model.load_recipe(f"{root}/{parent}") if parent else model.rating_recipe()
         train, test = training.split_and_prepare(reviews.filter(F.col("file_path") == F.lit(path)))
-        both = _agreement(recipe.fit(train), model.rating_recipe().fit(train), test)
-        stats = both.agg(
-            F.count(F.lit(1)).alias("n"), F.sum((F.col("a") == F.col("b")).cast("long")).alias("same")
-        ).first()
+        n_train, same = train.count(), True
+        if n_train:
+            both = _agreement(recipe.fit(train), model.rating_recipe().fit(train), test)
+            same = both.filter(~F.col("a").eqNullSafe(F.col("b"))).isEmpty()
         model.save_recipe(recipe, f"{root}/{version}")
-        rows.append((path, version, parent, train.count(), int(stats["n"]) == int(stats["same"] or 0)))
+        rows.append((path, version, parent, n_train, same))
         parent = version
     return spark.createDataFrame(
         rows, "file_path string, version string, parent string, n_train bigint, same_as_fresh boolean"
@@ -249,11 +281,18 @@ def run_training_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each file's model does on the held-out rows of the file before it."""
+    _, work = _cycles(spark, data_dir)
+    return training.quality_drift(spark, work)
+
+
 def export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of each file as documents of its daily training index."""
     train_raw, _ = split.split_train_test(_archive(spark, data_dir))
     sink = storage.work_dir(spark, "training-indices")
-    exports.write_to_indices(exports.training_documents(train_raw, JOB_NOW), sink)
+    docs = exports.training_documents(train_raw, JOB_NOW, segment=training.version_text(F.col("file_path")))
+    exports.replace_documents(docs, sink)
     return exports.read_documents(spark, sink).drop("segment")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.operators import messages
 from ratewise.plans.common import JOB_NOW, named_sql, table
 from ratewise.sources import storage
+from ratewise.streaming import rescue
 
 
 def encode_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,19 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("partition", "offset", "reason")
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected message of the topic, with its review where one could be recovered.
+
+    Recovered reviews also go to archive files, which are announced.
+    """
+    work = storage.work_dir(spark, "rescue")
+    checked = messages.quarantine_bad_messages(table(spark, data_dir, "review_log"))
+    messages.rejected(checked).write.parquet(f"{work}/quarantine/batch=0")
+    found = messages.recover_messages(rescue.waiting(spark, work))
+    rescue.rescue_quarantine(spark, work, f"{work}/archive", JOB_NOW)
+    return found
+
+
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and distinct values per quarantine reason."""
     return messages.quarantine_reason_counts(table(spark, data_dir, "review_log"))
