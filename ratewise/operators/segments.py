@@ -94,7 +94,9 @@ def publish_file_events(
 
     Events go first and the manifest rows last; both are keyed by
     ``batch_id`` and skipped when already complete, so replaying a batch adds
-    no second event or manifest row.  Returns False when nothing was left to do.
+    no second event or manifest row.  A broker can't replace messages: there, a
+    batch that was begun before publishes only the files that the topic doesn't
+    name since.  Returns False when nothing was left to do.
     """
     events_at = f"{topic_dir.rstrip('/')}/batch={batch_id}"
     manifest_at = f"{manifest_dir.rstrip('/')}/batch={batch_id}"
@@ -105,6 +107,14 @@ def publish_file_events(
             F.lit(None).cast("binary").alias("key"), F.encode(F.col("path"), "UTF-8").alias("value")
         )
         if kafka_options:
+            begun = f"{manifest_dir.rstrip('/')}_begun/batch={batch_id}"
+            if storage.is_complete(spark, begun):
+                since = {"subscribe": topic, "startingTimestamp": str(spark.read.parquet(begun).first()["begun_ms"])}
+                sent = topics.read_topic(spark, topic_dir, kafka_options | since).select("value")
+                values = values.join(sent, "value", "left_anti")
+            else:
+                clock = spark.range(1).select(F.unix_millis(F.current_timestamp()).alias("begun_ms"))
+                clock.write.mode("overwrite").parquet(begun)
             topics.append_messages(spark, values, topic_dir, topic, kafka_options=kafka_options)
         else:
             topics.append_messages(spark, values, events_at, topic, base_path=topic_dir)

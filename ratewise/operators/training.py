@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched, pairwise
@@ -91,7 +92,7 @@ def version_name(path: str) -> str:
         if epoch is not None
         else "00000000000000"
     )
-    file_id = str(epoch) if epoch is not None else path.rsplit("/", 1)[-1].replace(".", "_")
+    file_id = str(epoch) if epoch is not None else re.sub("[^A-Za-z0-9-]", "_", path.rsplit("/", 1)[-1])
     return f"{VERSION_PREFIX}_{stamp}_{file_id}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
@@ -99,7 +100,7 @@ def version_text(path: Column) -> Column:
     """:func:`version_name` as a column expression."""
     epoch = times.file_epoch(path)
     stamp = F.coalesce(F.date_format(F.timestamp_seconds(epoch), "yyyyMMddHHmmss"), F.lit("00000000000000"))
-    file_id = F.coalesce(epoch.cast("string"), F.replace(times.file_name(path), F.lit("."), F.lit("_")))
+    file_id = F.coalesce(epoch.cast("string"), F.regexp_replace(times.file_name(path), "[^A-Za-z0-9-]", "_"))
     return F.concat_ws("_", F.lit(VERSION_PREFIX), stamp, file_id, F.substring(F.sha2(path, 256), 1, 8))
 
 
@@ -205,18 +206,24 @@ def read_registry(spark: SparkSession, work: str) -> DataFrame:
 
 
 def stage_by_file(reviews: DataFrame, staging: str) -> DataFrame:
-    """The archive written once with one folder per file, read back.
+    """The archive written once with one folder per file, read back with each row's ``version``.
 
-    A cycle then reads its file's rows by partition pruning instead of
-    scanning the whole archive, so N cycles cost one pass plus N small reads
-    rather than N full scans.  The write also cuts the lineage of the input.
+    A cycle then opens its file's folder alone (:func:`staged_rows`), so N
+    cycles cost one pass plus N small reads, however many files there are.
+    The write also cuts the lineage of the input.
     """
     # No shuffle by file: each task writes the files it holds, so one large
     # file is spread over the tasks that read it instead of landing in one.
-    reviews.write.mode("overwrite").partitionBy("file_path").parquet(staging)
+    named = reviews.withColumn("version", version_text(F.col("file_path")))
+    named.write.mode("overwrite").partitionBy("version").parquet(staging)
     return reviews.sparkSession.read.parquet(staging)
 
 
+def staged_rows(spark: SparkSession, staging: str, path: str) -> DataFrame:
+    """The rows of one file that :func:`stage_by_file` has written."""
+    return spark.read.parquet(f"{staging}/version={version_name(path)}")
+
+
 def train_each_file(
     spark: SparkSession,
     reviews: DataFrame,
@@ -235,7 +242,7 @@ def train_each_file(
     reviews = stage_by_file(reviews, f"{work}/by_file")
 
     def one(path: str, version: str, parent: str | None) -> None:
-        rows = reviews.filter(F.col("file_path") == F.lit(path))
+        rows = staged_rows(spark, f"{work}/by_file", path)
         run_cycle(spark, rows, path, now, work, version, parent, recipe_factory() if recipe_factory else None)
 
     last = None
@@ -254,7 +261,6 @@ def quality_drift(spark: SparkSession, work: str, parallelism: int = 4) -> DataF
     per file in the order of the times in their names: prev_file, n_test and
     n_prev_test, f1 and prev_f1.  A score is NULL without held-out rows or a model.
     """
-    by_file = spark.read.parquet(f"{work}/by_file")
     registry = read_registry(spark, work).select("file_path", "version", "n_train", "n_test", "f1")
     in_order = registry.orderBy(times.file_epoch(F.col("file_path")).asc_nulls_first(), "file_path")
     files = [(row["file_path"], row["version"], row["n_train"]) for row in in_order.toLocalIterator()]
@@ -262,7 +268,7 @@ def quality_drift(spark: SparkSession, work: str, parallelism: int = 4) -> DataF
     def judge(pair) -> None:
         (previous, *_), (_, version, n_train) = pair
         if n_train:
-            _, held_out = split_and_prepare(by_file.filter(F.col("file_path") == F.lit(previous)))
+            _, held_out = split_and_prepare(staged_rows(spark, f"{work}/by_file", previous))
             scored = model.predict_ratings(model.load_model(f"{work}/models/{version}"), held_out)
             scored.select("rating", "prediction").write.mode("overwrite").parquet(f"{work}/drift/version={version}")
 
