@@ -1,8 +1,11 @@
 """Main text of web pages by composite text density.
 
-A page becomes a tree without its menus, adverts, forms and scripts.  Every
-node gets its characters per tag, adjusted for links; the subtree whose
-children's densities have the largest sum holds the article.
+A page becomes a tree without its menus, adverts, comments, forms and scripts.
+Every node gets its characters per tag, adjusted for links; the subtree whose
+children's densities have the largest sum is the core of the article.  The
+least density on the way from there to the body is the threshold: text outside
+the core that reaches it, or is written as headings and paragraphs, belongs to
+the article too, and so does all that lies in the element around both.
 """
 
 from __future__ import annotations
@@ -10,7 +13,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,92 +36,164 @@ INLINE = frozenset(
 )
 # An open element of the second kind ends where one of the first begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Names in class, id or role that mark page furniture.
+# Words in a class, id or role that mark page furniture, also as part of a name such as cookie-banner.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus"
-    " footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies"
+    " footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies"
     " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+# A header is furniture by itself or as the site's; others, such as entry-header, head the text.
+HEADER_OF = frozenset("site page global top main web blog app".split())
+# A name with one of these words tells how an element is laid out, such as has-sidebar or comments-open.
+LAYOUT = frozenset("has with without no hide show open closed enabled disabled free".split())
+# Elements that hold written text, however short.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+# Elements nested deeper than this become siblings, as in browsers.
+MAX_DEPTH = 512
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+_VALUE = re.compile(r"[^>=]*+(?:=\s*+([\"']?)|>|\Z)")
 _MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density_sum")
+    __slots__ = ("tag", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, skipped: bool = False):
         self.tag, self.skipped = tag, skipped
         self.children: list[Node | str] = []
 
 
+def _names_furniture(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    if not LAYOUT.isdisjoint(words):
+        return False
+    return not FURNITURE.isdisjoint(words) or words == ["header"] or ("header" in words and not HEADER_OF.isdisjoint(words))
+
+
 def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in SKIPPED:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    marks = " ".join("".join(found) for found in _MARKS.findall(attributes)).lower()
-    return not FURNITURE.isdisjoint(marks.split()) or bool(_HIDDEN.search(attributes))
+    marks = " ".join("".join(found) for found in _MARKS.findall(attributes))
+    return any(map(_names_furniture, marks.split())) or bool(_HIDDEN.search(attributes))
+
+
+class _Tags:
+    """Finds where tags end; a quote counts only around a value, and only if it is closed."""
+
+    def __init__(self, page: str):
+        self.page, self.unclosed = page, set()
+
+    def end(self, at: int) -> int:
+        while True:
+            found = _VALUE.match(self.page, at)
+            at, quote = found.end(), found[1]
+            if quote is None:
+                return at
+            if quote and quote not in self.unclosed:
+                closing = self.page.find(quote, at)
+                if closing < 0:
+                    self.unclosed.add(quote)
+                else:
+                    at = closing + 1
 
 
 def parse(page: str) -> Node:
     """The page's tree.  Unclosed and misplaced tags are closed as browsers do for paragraphs, lists and tables."""
-    root = Node("html")
+    root, tags = Node("html"), _Tags(page)
     stack, at = [root], 0
+    opened = Counter()
+
+    def close(names: set[str], within: Callable[[str], bool]) -> None:
+        """End the innermost open element of ``names`` that only elements for which ``within`` holds are open in."""
+        if not any(opened[name] for name in names):
+            return
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].tag in names:
+                opened.subtract(x.tag for x in stack[depth:])
+                del stack[depth:]
+                return
+            if not within(stack[depth].tag):
+                return
+
     while found := _TOKEN.search(page, at):
         if found.start() > at:
             stack[-1].children.append(page[at : found.start()])
         at = found.end()
         if not found[2]:
             continue
-        tag = found[2].lower()
+        tag, at = found[2].lower(), tags.end(found.end())
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if tag in INLINE and stack[depth].tag not in INLINE:
-                    break
+            close({tag}, lambda name, inline=tag in INLINE: not inline or name in INLINE)
             continue
         if tag not in INLINE and tag not in VOID:
-            ends = ENDED_BY.get(tag, {"p"})
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ends:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag not in INLINE and stack[depth].tag != "p":
-                    break
-        node = Node(tag, _is_furniture(tag, found[3]))
+            close(ENDED_BY.get(tag, {"p"}), lambda name: name in INLINE or name == "p")
+        attributes = page[found.end() : at].removesuffix(">")
+        node = Node(tag, _is_furniture(tag, attributes))
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID and not found[3].endswith("/"):
+        elif tag not in VOID and not attributes.endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
+            opened[tag] += 1
     if at < len(page):
         stack[-1].children.append(page[at:])
-    _keep_wrappers(root)
+    _keep_frames(root)
     return root
 
 
-def _keep_wrappers(root: Node) -> None:
-    """Take back the skipping of layout elements and forms around an article or most of the page's text."""
-    nodes = [root]
+def _inner(node: Node) -> list[Node]:
+    return [x for x in node.children if isinstance(x, Node)]
+
+
+def _keep_frames(root: Node) -> None:
+    """Take back the skipping of elements that frame the page instead of adding to it.
+
+    These are a form around most of the page's text, and, if the page marks
+    its article only within elements with a furniture name, those elements.
+    Where nothing else is left, an element is not furniture for its name alone.
+    """
+    nodes, parent = [root], {}
     for node in nodes:
         if node.tag not in SKIPPED or node.tag == "form":
-            nodes.extend(x for x in node.children if isinstance(x, Node))
+            parent.update((id(x), node) for x in _inner(node))
+            nodes.extend(_inner(node))
     chars: dict[int, int] = {}
-    holds: set[int] = set()
     for node in reversed(nodes):
-        inner = [x for x in node.children if isinstance(x, Node)]
         own = 0 if node.tag in SKIPPED and node.tag != "form" else sum(len(x.strip()) for x in node.children if isinstance(x, str))
-        chars[id(node)] = own + sum(chars.get(id(x), 0) for x in inner)
-        if any(x.tag in ("article", "main") or id(x) in holds for x in inner):
-            holds.add(id(node))
+        chars[id(node)] = own + sum(chars.get(id(x), 0) for x in _inner(node))
     for node in nodes:
-        if node.skipped and (node.tag not in SKIPPED or node.tag == "form"):
-            node.skipped = id(node) not in holds and 2 * chars[id(node)] <= chars[id(root)]
+        if node.tag == "form" and 2 * chars[id(node)] > chars[id(root)]:
+            node.skipped = False
+    marked = [node for node in nodes if node.tag in ("article", "main")]
+    around = []
+    for node in marked:
+        path = []
+        while node is not root:
+            node = parent[id(node)]
+            path.append(node)
+        around.append(path)
+    if marked and all(any(x.skipped for x in path) for path in around):
+        for node in around[0]:
+            node.skipped = node.skipped and node.tag in SKIPPED
+    while not _has_text(root):
+        named = next((x for x in _outermost_skipped(root) if x.tag not in SKIPPED and chars[id(x)]), None)
+        if named is None:
+            return
+        named.skipped = False
+
+
+def _has_text(root: Node) -> bool:
+    return any(isinstance(x, str) and x.strip() for node in _in_order(root) for x in node.children)
+
+
+def _outermost_skipped(root: Node) -> Iterator[Node]:
+    return (x for node in _in_order(root) for x in _inner(node) if x.skipped)
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -146,31 +223,39 @@ def _measure(nodes: list[Node]) -> None:
         ratio = chars / max(links, 1) * max(node.tags, 1) / max(node.link_tags, 1)
         density[id(node)] = chars / max(node.tags, 1) * math.log(max(ratio, 1.0), base)
     for node in nodes:
+        node.density = density[id(node)]
         node.density_sum = sum(density[id(x)] for x in node.children if isinstance(x, Node) and not x.skipped)
 
 
-def content_nodes(root: Node) -> list[Node]:
-    """The nodes that hold the article, in page order.
+def _belongs(node: Node, threshold: float) -> bool:
+    """Whether a part of the page beside the article's core is text of the article."""
+    if node.skipped or node.chars <= 2 * node.link_chars:
+        return False
+    return node.density >= threshold or any(x.tag in PROSE and x.chars > 2 * x.link_chars for x in _in_order(node))
+
+
+def content_node(root: Node) -> Node:
+    """The element that holds the article.
 
-    Where the page marks the article itself, around the subtree with the
-    largest density sum, that element is taken whole.  Otherwise it is the
-    smallest element around that subtree with no text outside but link lists;
-    so headings, short sections and text between elements stay.
+    From the subtree with the largest density sum the way leads up to the
+    body.  An article or main element on it is taken whole.  Otherwise the
+    smallest element on it is taken beside which nothing belongs to the
+    article; so headings, short sections and text between elements stay.
     """
     nodes = _in_order(root)
     _measure(nodes)
-    parent = {id(x): node for node in nodes for x in node.children if isinstance(x, Node)}
+    parent = {id(x): node for node in nodes for x in _inner(node)}
     path = [max(nodes, key=lambda node: (node.density_sum, node.chars))]
     while path[-1].tag != "body" and id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
-    marked = [node for node in path if node.tag in ("article", "main")]
-    if marked or len(path) == 1:
-        return marked[-1:] or path
-    holder = path[0]
-    for inner, node in zip(path, path[1:], strict=False):
-        if any(x.strip() if isinstance(x, str) else x is not inner and not x.skipped and x.chars > 2 * x.link_chars for x in node.children):
+    for node in reversed(path):
+        if node.tag in ("article", "main"):
+            return node
+    threshold, holder = min(node.density for node in path), path[0]
+    for inner, node in pairwise(path):
+        if any(x.strip() if isinstance(x, str) else x is not inner and _belongs(x, threshold) for x in node.children):
             holder = node
-    return [holder]
+    return holder
 
 
 def _write(node: Node, out: list[str]) -> None:
@@ -190,9 +275,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     out: list[str] = []
-    for node in content_nodes(parse(page)):
-        _write(node, out)
-        out.append(" ")
+    _write(content_node(parse(page)), out)
     return " ".join(html.unescape("".join(out)).split())
 
 

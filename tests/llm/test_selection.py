@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+import time
 
 import pyarrow as pa
 import pytest
@@ -150,6 +151,36 @@ def test_page_text(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "A sentence of the article that says something at length. " * 4
+COMMENTS = f"<p>{'What a reader has to say about it, again and again. ' * 40}</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article><p>short</p></article><div id=comments>{COMMENTS}</div>", "short"),
+        (f"<article><p>short</p><section class=post-comments>{COMMENTS}</section></article>", "short"),
+        (f"<div><p>{LONG}</p></div><ol id=commentList><li><article>{COMMENTS}</article></ol><main><p>short</p></main>", LONG + "short"),
+        (f"<div class=site-header>s</div><div><p>{LONG}</div><div class='sidebar-left'><p>s</div><p class=cookie-banner>s</p><div id=site_footer><p>s", LONG),
+        (f"<div class=entry-header><h1>Title</h1></div><div class='comments-open'><p>{LONG}</p></div>", "Title " + LONG),
+        ('<article><img alt="5" screen"> seen <a title=\'x>y\' href="/">link</a> <p class="open>end</article>', "seen link end"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><div>12 May</div><div><a href=/>one</a> <a href=/>two</a></div>", LONG + LONG),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><div><p>The end.</p></div>", LONG + LONG + "The end."),
+        ("<div class=widget-area><p>all there is</p></div>", "all there is"),
+    ],
+)
+def test_page_furniture(page, text):
+    """Made-up pages: comments and furniture go by any part of their name, the article's own parts stay."""
+    assert html_text.main_text(page) == text.strip()
+
+
+@pytest.mark.parametrize("unit", ["<div ", "<b>x", "<div>x", '<a "', '<a b="', "<a b='\"", "<p><b>", "<li><div><b>", "</i><b>", "<!--", "<", "<script>"])
+def test_broken_pages_take_linear_time(unit):
+    start = time.perf_counter()
+    html_text.main_text("<p>text</p>" + unit * 50_000)
+    assert time.perf_counter() - start < 5
+
+
 def test_mix_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)] + [(9000, None, "a")]
     report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"))
