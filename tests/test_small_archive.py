@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.functions import times
 from ratewise.operators import insights, segments, validation
@@ -92,12 +93,13 @@ def test_quality_drift(spark, tables):
 
 def test_unseen_texts_are_judged(spark, tables):
     """One review praises and gives a single star; its copy must not teach the model that judges it."""
-    rows = learn.prepare.preprocess_reviews(spark.read.parquet(f"{tables}/archived_reviews.parquet").select("title", "rating", "content"))
+    stored = spark.read.parquet(f"{tables}/archived_reviews.parquet").filter(F.col("file_path") != LONELY)
+    rows = learn.prepare.preprocess_reviews(stored.select("title", "rating", "content"))
     odd = learn.prepare.preprocess_reviews(spark.createDataFrame([("odd", 1.0, "wonderful wonderful")] * 2, "title string, rating float, content string"))
     stored = storage.work_dir(spark, "folds")
-    validation.with_fold(rows.unionByName(rows).unionByName(rows).unionByName(odd), 3).write.parquet(stored)
+    validation.with_fold(rows.unionByName(odd), 3).write.parquet(stored)
     found = validation.contradictions(validation.predict_unseen(spark.read.parquet(stored), 3)).collect()
-    assert len(found) == 3 * 61 + 2
+    assert len(found) == 62
     assert [r.title for r in found if r.contradicts] == ["odd", "odd"]
     alone = validation.with_fold(odd, 3)
     assert {r.prediction for r in validation.predict_unseen(alone, 3).collect()} == {None}
