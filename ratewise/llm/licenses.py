@@ -1,10 +1,12 @@
 """Find licence notices in documents.
 
-Passages with most of a known notice's word pairs are looked up first, however
-their lines are wrapped.  A logistic regression over hashed word n-grams names
-the licence family of a passage, or calls it unknown.  The bar for a family is
-set on held-out paragraphs without a licence, and a comparison with the
-family's own wording confirms each prediction.
+A logistic regression over hashed word n-grams reads every run of words and
+proposes those that read like a licence notice, however their lines are
+wrapped.  Where such a stretch has most of a known notice's word pairs, the
+model names its licence family, or calls it unknown.  The bar for a family is
+set on held-out paragraphs without a licence.  A comparison with the family's
+own wording confirms each prediction: it needs a word pair that only this
+family's notices have, such as "gnu lesser".
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,12 @@ from ratewise.llm.text import mixed, slices, split_words, text_key, word_hashes
 
 # Usual wording of licence notices, by SPDX family.
 NOTICES = {
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "Released under the GNU AGPL, version 3.",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -49,6 +58,16 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC-SA 4.0.",
     ),
+    "CC0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "SPDX-License-Identifier: CC0-1.0",
+        "Released under CC0 1.0 Universal.",
+    ),
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+        "Released under the Eclipse Public License 2.0.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
@@ -56,6 +75,18 @@ NOTICES = {
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "Released under the GNU GPL, version 2.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+        "Released under the ISC License.",
+    ),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+        " as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "Released under the GNU LGPL, version 3.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files,"
@@ -68,6 +99,17 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
         "Released under the Mozilla Public License 2.0.",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+        "Released under the Unlicense.",
+    ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"
+        " for any damages arising from the use of this software.",
+        "SPDX-License-Identifier: Zlib",
+        "Released under the zlib License.",
+    ),
 }
 # Sentences that share words with notices but grant nothing.
 LOOKALIKES = (
@@ -83,6 +125,8 @@ LOOKALIKES = (
 UNKNOWN = "unknown"
 FEATURES = 1 << 15
 TRAINING_PARAGRAPHS = 6_000
+PARAGRAPH_CHARS = 2_000  # of a training paragraph
+RUNS = (4, 8, 16, 32)  # words that the model reads at a time to propose passages
 VARIANTS = 60
 FALSE_ALARMS = 0.001
 WORDING = 0.6
@@ -108,12 +152,40 @@ def _ngrams(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 @dataclass
 class LicenseModel:
-    """Class names, one weight row per feature, intercepts, and the least probability of a family."""
+    """Class names, one weight row per feature, intercepts, and the least probability of a family.
+
+    ``floor`` is the least score at which a run of words is proposed.
+    """
 
     families: list[str]
     weights: np.ndarray
     intercepts: np.ndarray
     bar: float = 0.5
+    floor: float = 0.0
+
+    @cached_property
+    def leaning(self) -> np.ndarray:
+        """How much each feature speaks for its likeliest family."""
+        return self.weights[:, 1:].max(axis=1) - self.weights[:, 0]
+
+    def run_scores(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each size of ``RUNS``: how much every run of so many words reads like its likeliest family."""
+        at_word = np.zeros(len(words))
+        for _, grams in _ngrams(words, np.array([0, len(words)])):
+            at_word[: len(grams)] += self.leaning[(grams % np.uint64(FEATURES)).astype(np.int64)]
+        sums = np.concatenate([[0.0], np.cumsum(at_word)])
+        for size in RUNS:
+            size = min(size, len(words))
+            yield size, (sums[size:] - sums[: len(sums) - size]) / np.sqrt(max(3 * size, 1))
+
+    def proposed(self, words: np.ndarray) -> np.ndarray:
+        """Which words lie in or near a run that reads like a licence notice."""
+        edges = np.zeros(len(words) + 1, np.int64)
+        for size, scores in self.run_scores(words) if len(words) else ():
+            first = np.flatnonzero(scores >= self.floor)
+            np.add.at(edges, np.maximum(first - max(RUNS), 0), 1)
+            np.add.at(edges, np.minimum(first + size + max(RUNS), len(words)), -1)
+        return np.cumsum(edges)[:-1] > 0
 
     def probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of class probabilities per text."""
@@ -156,12 +228,17 @@ def _variants(notice: str, fillers: list[str], rng: np.random.Generator) -> Iter
 def train_license_model(docs: DataFrame, sample: int = TRAINING_PARAGRAPHS) -> LicenseModel:
     """Fit on variants of the known notices against paragraphs of the corpus.
 
-    At most ``sample`` paragraphs, chosen by a hash, stand for the unknown
-    class; those with the wording of a notice are left out.  Half of them are
+    At most ``sample`` paragraphs, chosen by a hash and cut to
+    ``PARAGRAPH_CHARS``, stand for the unknown class; those with the wording of a notice are left out.  Half of them are
     held out to set the bar, so that about one in a thousand passes it.
     """
-    paragraphs = docs.where("text is not null").select(F.explode(F.split("text", "\n")).alias("line")).where("line != ''")
-    drawn = paragraphs.withColumn("at", F.xxhash64("line", F.lit(5)))
+    texts = docs.where("text is not null").select("text")
+    n_lines = texts.agg(F.sum(F.char_length("text") - F.char_length(F.translate("text", "\n", "")) + 1)).first()[0] or 0
+    paragraphs = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line != ''")
+    drawn = paragraphs.select(F.substring("line", 1, PARAGRAPH_CHARS).alias("line"), F.xxhash64("line", F.lit(5)).alias("at"))
+    # Some four times the sample passes here, however large the corpus is.
+    share = min(1.0, 4 * sample / max(n_lines, 1))
+    drawn = drawn.where(F.pmod("at", F.lit(1 << 30)) < int(share * (1 << 30)))
     plain = [row.line for row in drawn.orderBy("at", "line").limit(sample).toLocalIterator()]
     like, _ = wording(*paragraph_words(pa.array(plain, pa.string())))
     plain = [text for text, share in zip(plain, like.max(axis=1), strict=True) if share < WORDING / 2] + list(LOOKALIKES) * VARIANTS
@@ -172,24 +249,35 @@ def train_license_model(docs: DataFrame, sample: int = TRAINING_PARAGRAPHS) -> L
     for label, family in enumerate(NOTICES, 1):
         rows += [(float(label), text) for notice in NOTICES[family] for text in _variants(notice, plain, rng)]
     table = docs.sparkSession.createDataFrame(list(zip([x[0] for x in rows], _vectors([x[1] for x in rows]), strict=True)), ["label", "features"])
-    fitted = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial").fit(table)
+    fitted = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial").fit(table.coalesce(1))
     model = LicenseModel(families, fitted.coefficientMatrix.toArray().T.astype(np.float32).copy(), np.array(fitted.interceptVector))
     away = 1 - model.probabilities(*paragraph_words(pa.array(held, pa.string())))[:, 0]
     model.bar = max(0.5, float(np.quantile(away, 1 - FALSE_ALARMS)))
+    # Low enough to propose every notice, also with words missing.
+    words, starts = paragraph_words(pa.array([text for label, text in rows if label]))
+    model.floor = min(max(scores.max() for _, scores in model.run_scores(x)) for x in np.split(words, starts[1:-1]) if len(x))
     return model
 
 
 def wording(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """The largest share of a notice's word pairs that each text has, by family."""
+    """The largest share of a notice's word pairs that each text has, by family.
+
+    A notice counts only where the text has one of its pairs that no other family's notices have.
+    """
     out = np.zeros((len(starts) - 1, len(NOTICES)))
     _, (rows, pairs), _ = _ngrams(words, starts)
-    for k, notices in enumerate(NOTICES.values()):
-        _, (which, theirs), _ = _ngrams(*paragraph_words(pa.array(notices)))
-        for notice in range(len(notices)):
-            own = np.unique(theirs[which == notice])
+    theirs = []
+    for notices in NOTICES.values():
+        _, (which, found), _ = _ngrams(*paragraph_words(pa.array(notices)))
+        theirs.append([np.unique(found[which == notice]) for notice in range(len(notices))])
+    for k, notices in enumerate(theirs):
+        others = np.concatenate([own for j, more in enumerate(theirs) if j != k for own in more])
+        for own in notices:
             hit = np.isin(pairs, own)
-            both = np.unique(np.stack([rows[hit].astype(np.uint64), pairs[hit]]), axis=1)[0].astype(np.int64)
-            out[:, k] = np.maximum(out[:, k], np.bincount(both, minlength=len(out)) / max(len(own), 1))
+            both = np.unique(np.stack([rows[hit].astype(np.uint64), pairs[hit]]), axis=1)
+            row = both[0].astype(np.int64)
+            telling = np.bincount(row[~np.isin(both[1], others)], minlength=len(out)) > 0
+            out[:, k] = np.maximum(out[:, k], telling * np.bincount(row, minlength=len(out)) / max(len(own), 1))
     return out, list(NOTICES)
 
 
@@ -200,14 +288,14 @@ def _notice_pairs() -> list[tuple[np.ndarray, int]]:
     return [(np.unique(pairs[rows == k]), int(size)) for k, size in enumerate(np.diff(starts))]
 
 
-def passages(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """(start, stop) of the words of every passage that may be a notice, in order.
+def passages(words: np.ndarray, starts: np.ndarray, proposed: np.ndarray) -> np.ndarray:
+    """(start, stop) of the words of every passage among the ``proposed`` words that may be a notice, in order.
 
     A passage has at least ``WORDING`` of a notice's word pairs within twice
     the notice's length and doesn't leave its text.  Of overlapping ones for
     the same notice the fullest counts; those for different notices are joined.
     """
-    if len(words) < 2:
+    if len(words) < 2 or not proposed.any():
         return np.zeros((0, 2), np.int64)
     notices = _notice_pairs()
     pairs = mixed(words[:-1] * np.uint64(31) + words[1:])
@@ -215,7 +303,7 @@ def passages(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     every = np.unique(np.concatenate([own for own, _ in notices]))
     small = np.zeros(1 << 16, bool)
     small[(every & low).astype(np.int64)] = True
-    inside = np.ones(len(pairs), bool)
+    inside = proposed[:-1].copy()
     edges = starts[1:-1]
     inside[edges[(edges > 0) & (edges <= len(pairs))] - 1] = False
     at = np.flatnonzero(small[(pairs & low).astype(np.int64)] & inside)
@@ -271,13 +359,14 @@ def _scan(model: LicenseModel):
         for batch in slices(batches, "text"):
             texts = batch.column("text")
             words, starts = paragraph_words(texts)
-            spans = passages(words, starts)
+            spans = passages(words, starts, model.proposed(words))
             sizes = spans[:, 1] - spans[:, 0]
             ends = np.concatenate([[0], np.cumsum(sizes)])
             taken = np.concatenate([words[start:stop] for start, stop in spans] or [words[:0]])
             sure = model.probabilities(taken, ends)
-            best = sure[:, 1:].argmax(axis=1)
-            share = wording(taken, ends)[0][np.arange(len(spans)), best]
+            shares = wording(taken, ends)[0]
+            best = np.where(shares >= WORDING, sure[:, 1:], 0).argmax(axis=1)
+            share = shares[np.arange(len(spans)), best]
             rows = np.searchsorted(starts, spans[:, 0], side="right") - 1
             found: dict[tuple[int, int, int], tuple[float, float]] = {}
             for k in np.flatnonzero((1 - sure[:, 0] >= model.bar) & (share >= WORDING)).tolist():

@@ -3,6 +3,10 @@
 FP-growth finds token combinations that go with a block label.  Rules that
 pass the support and confidence bounds are matched to URLs by an inverted index from
 token to rule.  Everything is a DataFrame or MLlib operation.
+
+The number of combinations doubles with every token, so a long path is mined
+in stretches of a few segments, each with the host.  All segments take part,
+but a rule combines only segments of one stretch.
 """
 
 from __future__ import annotations
@@ -14,7 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKED = "verdict=block"
-BROADCAST_RULES = 10_000
+# Path segments of one stretch.
+STRETCH = 4
+# Last labels of a host that make a token each, besides the whole host.
+HOST_SUFFIXES = 3
+# Parts into which the URLs of one token set are dealt when they get their verdict.
+SALTS = 16
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -38,61 +47,77 @@ def curated_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: the host's domain suffixes, and path segments without digits, with their depth."""
+    """The token lists of a URL, one per stretch of its path.
+
+    A list has the host, its last labels, and the stretch's segments without
+    digits and with their depth.  Every token names its stretch, so the same
+    host tokens don't count several times for a URL with a long path.
+    """
     labels = F.split(host, r"\.")
-    n = F.size(labels)
-    suffixes = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.lit("host="), F.array_join(F.slice(labels, i, n), ".")))
+    short = F.transform(
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(HOST_SUFFIXES))),
+        lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."),
+    )
+    hosts = F.transform(F.array_distinct(F.array_append(short, host)), lambda h: F.concat(F.lit("host="), h))
     segments = F.filter(F.split(F.regexp_replace(path, r"[0-9]+", "0"), "/"), lambda s: s != "")
     placed = F.transform(segments, lambda s, i: F.concat(F.lit("path"), i.cast("string"), F.lit("="), s))
-    return F.array_distinct(F.concat(suffixes, placed))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(segments) - 1, F.lit(0)), F.lit(STRETCH))
+    return F.transform(
+        starts,
+        lambda start: F.transform(
+            F.concat(hosts, F.slice(placed, start + 1, STRETCH)), lambda token: F.concat(start.cast("string"), F.lit(":"), token)
+        ),
+    )
 
 
 def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """Token combinations that go with blocked URLs.
 
-    ``labelled`` has tokens (array) and verdict.  Returns rule_id, antecedent
-    and confidence.  A rule is dropped where a shorter one it contains is as
-    confident.  Without blocked URLs there are no rules.
+    ``labelled`` has tokens (the lists of :func:`url_tokens`) and verdict;
+    ``min_support`` is a share of its rows.  Returns rule_id, antecedent and
+    confidence.  A rule is dropped where it is as confident without one of its
+    tokens.  Without blocked URLs there are no rules.
     """
-    baskets = labelled.select(
-        F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items")
+    size = labelled.agg(F.count("*").alias("urls"), F.sum(F.size("tokens")).alias("lists")).first()
+    support = min_support * size["urls"] / max(size["lists"] or 0, 1)
+    stretches = labelled.select("verdict", F.explode("tokens").alias("items"))
+    baskets = stretches.select(
+        F.when(F.col("verdict") == "block", F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = (
         model.associationRules.where(F.col("consequent")[0] == BLOCKED)
         .select(F.array_sort("antecedent").alias("antecedent"), "confidence")
         .withColumn("rule_id", F.xxhash64("antecedent"))
         .checkpoint()
     )
-    # Every rule meets only those that share a token with it.
-    shorter = rules.select(F.explode("antecedent").alias("token"), F.col("antecedent").alias("part"), F.col("confidence").alias("known"))
+    shorter = F.transform("antecedent", lambda token: F.xxhash64(F.array_remove("antecedent", token)))
     covered = (
-        rules.withColumn("token", F.explode("antecedent"))
-        .join(shorter, "token")
-        .where((F.size("part") < F.size("antecedent")) & (F.size(F.array_except("part", "antecedent")) == 0) & (F.col("known") >= F.col("confidence")))
-        .select("rule_id")
+        rules.select(F.col("rule_id").alias("longer"), F.col("confidence").alias("found"), F.explode(shorter).alias("rule_id"))
+        .join(rules.select("rule_id", "confidence"), "rule_id")
+        .where("confidence >= found")
+        .select(F.col("longer").alias("rule_id"))
         .distinct()
     )
     return rules.join(covered, "rule_id", "left_anti")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Confidence of the surest rule contained in each token set.
+    """Confidence of the surest rule contained in each URL's tokens.
 
-    ``urls`` has tokens; the result has one row per distinct token set that
-    some rule fits.  The inverted index sends a rule only to sets that hold
-    one of its tokens; a rule fits when all of its tokens arrived.
+    ``urls`` has tokens; the result has one row per distinct value of them
+    that some rule fits.  The inverted index lists a rule under the one of its
+    tokens that the fewest rules have, and sends it to the lists with that token.
     """
-    index = rules.select("rule_id", "confidence", F.size("antecedent").alias("needed"), F.explode("antecedent").alias("token"))
-    if rules.count() <= BROADCAST_RULES:
-        index = F.broadcast(index)
-    sets = urls.select("tokens").distinct()
+    listed = rules.select("rule_id", "confidence", "antecedent", F.explode("antecedent").alias("token"))
+    common = listed.groupBy("token").agg(F.count("*").alias("n_rules"))
+    rarest = F.min_by("token", F.struct("n_rules", "token")).alias("token")
+    index = listed.join(common, "token").groupBy("rule_id", "confidence", "antecedent").agg(rarest)
+    lists = urls.select("tokens").distinct().withColumn("items", F.explode("tokens"))
     return (
-        sets.withColumn("token", F.explode("tokens"))
+        lists.withColumn("token", F.explode("items"))
         .join(index, "token")
-        .groupBy("tokens", "rule_id")
-        .agg(F.count("*").alias("found"), F.first("needed").alias("needed"), F.first("confidence").alias("confidence"))
-        .where("found = needed")
+        .where(F.size(F.array_except("antecedent", "items")) == 0)
         .groupBy("tokens")
         .agg(F.max("confidence").alias("confidence"))
     )
@@ -116,8 +141,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], min_support: float = 0.0
     urls = urls.withColumns({"verdict": said, "tokens": url_tokens(F.col("host"), F.col("path"))})
     mined = mine_block_rules(urls.where("verdict is not null"), min_support, min_confidence)
     matched = match_rules(urls.where("verdict is null"), mined)
+    # Very many URLs may share their tokens: they are dealt over several tasks.
+    dealt = matched.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        urls.join(matched, "tokens", "left")
+        urls.withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)).cast("int"))
+        .join(dealt, ["tokens", "salt"], "left")
         .withColumn("verdict", F.coalesce("verdict", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")))
         .select("page_id", "host", "path", "rule", "verdict")
     )

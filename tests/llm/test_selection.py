@@ -130,6 +130,31 @@ def test_wrapped_licenses(spark, license_model, width):
     assert {r.paragraph for r in found if r.doc_id < 10} == {2}
 
 
+def test_license_families(spark, license_model):
+    """Close families are told apart, also in wording that the model wasn't taught; unknown names give nothing."""
+    lines = {
+        "SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
+        "SPDX-License-Identifier: EPL-2.0": "EPL",
+        "SPDX-License-Identifier: (WTFPL)": None,
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "SPDX-License-Identifier: 0BSD": None,
+        "This file is free software; you may redistribute it and/or modify it under the terms of the GNU Lesser General Public License as"
+        " published by the Free Software Foundation, version 3 of the License.": "LGPL",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the"
+        " License, or any later version. You can redistribute this program and modify it": "AGPL",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"
+        " the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software, released into the public domain": "Unlicense",
+        "The software is released under the zlib license": "Zlib",
+        "To the extent possible under law, the authors have waived all copyright and related rights to this work": "CC0",
+        "the software is provided as a service to the public, without fee": None,
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licenses.find_licenses(docs, license_model).collect()}
+    assert found == {k: family for k, family in enumerate(lines.values()) if family}
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -200,6 +225,17 @@ def test_targets_stop_at_the_limit(spark):
     assert {r.source: round(r.target, 6) for r in mixing.source_targets(sources).collect()} == {"a": 30, "b": 120, "c": 60}
 
 
+@pytest.mark.parametrize("pick", [lambda rng: "", lambda rng: rng.choice("ab")])
+def test_long_urls_are_mined(spark, pick):
+    """Paths of 30 segments, equal and mixed ones; rules are learned from blocked hosts and found on another."""
+    rng = random.Random(4)
+    path = lambda start: start + "".join(f"/s{k}{pick(rng)}" for k in range(30))
+    urls = [f"http://x{i % 3}.com{path('/casino')}" if i % 2 else f"http://y.net{path('/news')}" for i in range(100)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://z.org" + path("/casino")])), "page_id long, url string")
+    out = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {"com/": "block", "net/": "allow"}).collect()}
+    assert out == {i: "block" if i % 2 else "allow" for i in range(100)} | {100: "block"}
+
+
 def test_url_verdicts(spark):
     job_session(spark)
     urls = ["http://A.Com/de/1", "https://x.com/fr/2?q=/de/", "http://com/en/", "http://x.net/de/5", "http://notcom/de/1", "no scheme", None, "http://x.com"] * 20
