@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.text import RollingHash, join_results, mixed, slices, split_words, text_key, word_hashes
 
 MAX_EDITS = 0.15  # of an item's words
-MIN_WORDS = 8  # shorter items are found only word for word
+MIN_WORDS = 7  # shorter items are found only word for word
 ITEMS_AT_ONCE = 50_000
 PART_WORDS = 4  # an item within the allowed edits keeps a part of so many words at least
 STEPS = 6  # of a walk
@@ -101,6 +101,13 @@ class Items:
         stop = (part + 1) * self.sizes[self.item] // parts[self.item]
         flat = np.concatenate([*self.words, np.zeros(0, np.uint64)])
         begin = (np.cumsum(self.sizes) - self.sizes)[self.item]
+        # Parts too short for a walk are looked up by a hash of all their words.
+        self.stubs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in np.unique((stop - self.skip)[stop - self.skip < PART_WORDS]).tolist():
+            entry = np.flatnonzero(stop - self.skip == length)
+            hashes = RollingHash(flat).of(length)[(begin + self.skip)[entry]]
+            order = np.argsort(hashes, kind="stable")
+            self.stubs[length] = hashes[order], entry[order]
         keys, entries = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for walk in range(WALKS if len(flat) else 0):
             key, counts = walk_keys(flat, begin + self.skip, begin + stop, walk)
@@ -160,6 +167,12 @@ class Items:
             hits = np.repeat(np.arange(len(at)), high - low)
             entry = self.entries[_ranges(low, high - low)]
             found.append(np.stack([rows[at[hits]], self.item[entry], at[hits] - self.skip[entry]], axis=1))
+        for length, (hashes, entries) in self.stubs.items():
+            runs = RollingHash(words).of(length)
+            at = np.flatnonzero(np.isin(runs, hashes) & (rows[: len(runs)] == rows[length - 1 :][: len(runs)]))
+            low, high = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], side="right")
+            at, entry = np.repeat(at, high - low), entries[_ranges(low, high - low)]
+            found.append(np.stack([rows[at], self.item[entry], at - self.skip[entry]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
@@ -200,7 +213,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_at_once: int
     """Benchmark items (item_id, text) found in documents.
 
     Words are compared without case and punctuation.  An item is found where
-    at most 15% of its words are edited; items under eight words must occur
+    at most 15% of its words are edited; items under seven words must occur
     word for word.  Returns doc_id, text_key, item_id, start and n_words of
     the place in normalised words, and edits.  Null or empty texts match
     nothing.  Items are sent to the tasks in blocks of ``items_at_once``; a

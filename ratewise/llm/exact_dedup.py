@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ratewise.llm.text import SPACES
 
 PREFIX_CHARS = 256
+# A group with a larger share of all documents is large; there are at most so many of them as this goes into one.
+LARGE_SHARE = 0.001
 
 
 def without_spaces(text: Column) -> Column:
@@ -74,10 +76,16 @@ def mark_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFr
         .groupBy("doc_id", "chars", "text_sha256")
         .agg(F.count("*").alias("copies"))
     )
+    # The rows of a large group stay where they are; those groups are few.
+    groups = duplicate_groups(docs, prefix_chars).checkpoint()
+    large = F.col("group_size") > LARGE_SHARE * docs.count()
+    marked = rows.join(F.broadcast(groups.where(large)), "text_sha256", "left")
+    others = marked.where("group_size is null").select(*rows.columns).join(groups.where(~large), "text_sha256", "left")
     best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars"))
     alone = F.col("group_size").isNull()
     return (
-        rows.join(duplicate_groups(docs, prefix_chars), "text_sha256", "left")
+        marked.where("group_size is not null")
+        .unionByName(others)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select(
             "doc_id",

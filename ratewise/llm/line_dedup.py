@@ -93,7 +93,7 @@ def _stream_lines(min_docs: int):
                     line, last, n_docs, seen = now, None, 0, True
                 if last == (doc, key):
                     continue  # a repeated row of the same document
-                n_docs += last is None or last[0] != doc
+                n_docs += last is None or doc is None or last[0] != doc
                 last = (doc, key)
                 held.append((doc, key, positions[i].as_py()))
                 if n_docs >= min_docs:
@@ -111,7 +111,7 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataF
 
     Lines are compared without outer ASCII white space and with A-Z
     lower-cased; empty ones are always kept.  A line found in at least
-    ``min_docs`` documents (by doc_id) is dropped everywhere.  Returns
+    ``min_docs`` documents (by doc_id, or by text without one) is dropped everywhere.  Returns
     doc_id, text_key, n_dropped and ``keep``: a zlib-compressed bitmap, one
     bit per line, up to the byte of the last dropped one.  Documents that lose nothing
     have no row, and neither has an empty table.

@@ -25,7 +25,7 @@ SHARD_CHARS = 2_000_000  # of original text; with its overlaps a shard holds abo
 HOT_SHARE = 0.001  # anchors with a larger share of all pieces have their windows spread singly
 PLANNING_PART = 50  # one in so many documents is read to find such anchors
 
-_NO_ID = np.iinfo(np.int64).max
+_TEXT_IDS = 1 << 62  # rows without a doc_id take one from here on, made from their text
 _PIECES = "shard int, n int, raw_size long, packed binary"
 _COVERED = "doc_id long, text_key int, start int, stop int"
 
@@ -34,6 +34,15 @@ def _short_key() -> Column:
     return F.pmod(text_key(), F.lit(32749)).cast("int")
 
 
+def _text_id() -> Column:
+    return F.pmod(text_key(), F.lit(_TEXT_IDS))
+
+
+def _match_key() -> Column:
+    """Tells apart rows that share a doc_id; without one, by the whole hash of the text."""
+    return F.when(F.col("doc_id").isNull(), _text_id()).otherwise(_short_key())
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values."""
     out, done = values, 1
@@ -79,7 +88,7 @@ def _cut(window: int, n_shards: int, hot: np.ndarray):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 8 << 20):
-            ids = pc.fill_null(batch.column("doc_id"), int(_NO_ID)).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             order = np.lexsort((keys, ids))
             ids, keys = ids[order], keys[order]
@@ -144,7 +153,7 @@ def _unpack(n: int, raw_size: int, packed: bytes) -> tuple[np.ndarray, np.ndarra
 
 def _intervals(ids, keys, start, stop) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, mask=ids == _NO_ID), pa.array(keys.astype(np.int32)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
+        [pa.array(ids), pa.array(keys.astype(np.int32)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
         names=["doc_id", "text_key", "start", "stop"],
     )
 
@@ -234,10 +243,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Word intervals of every document that windows of earlier text cover.
 
     Earlier means a smaller doc_id, or the same document further up; rows
-    without a doc_id come last.  Returns doc_id, text_key (short), start and
-    stop in words; intervals of one document may overlap.
+    without a doc_id come last.  Returns doc_id, text_key (as of
+    ``_match_key``), start and stop in words; intervals of one document may overlap.
     """
-    keyed = docs.select("doc_id", "text", _short_key().alias("text_key"))
+    keyed = docs.select(F.coalesce("doc_id", F.lit(_TEXT_IDS) + _text_id()).alias("doc_id"), "text", _short_key().alias("text_key"))
     chars = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     planned = keyed.where(F.pmod(F.xxhash64("doc_id"), F.lit(PLANNING_PART)) == 0).select("text")
     anchors = planned.mapInArrow(_count_anchors(window), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 7")
@@ -245,7 +254,14 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     hot = np.array([row.anchor for row in anchors.where(F.col("n") > HOT_SHARE * total).toLocalIterator()], np.int64).view(np.uint64)
     pieces = keyed.mapInArrow(_cut(window, int(chars // SHARD_CHARS) + 1, hot), _PIECES)
     spread = F.coalesce("shard", -F.pmod(F.xxhash64("packed"), F.lit(1 << 20)) - 1)
-    return pieces.repartition(spread).sortWithinPartitions("shard").mapInArrow(_search(window), _COVERED)
+    found = pieces.repartition(spread).sortWithinPartitions("shard").mapInArrow(_search(window), _COVERED)
+    named = F.col("doc_id") < _TEXT_IDS
+    return found.select(
+        F.when(named, F.col("doc_id")).alias("doc_id"),
+        F.when(named, F.col("text_key").cast("long")).otherwise(F.col("doc_id") - _TEXT_IDS).alias("text_key"),
+        "start",
+        "stop",
+    )
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +290,7 @@ def strip_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     the corpus.  Kept words are joined by one blank; null texts have none.
     """
     found = repeated_passages(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
-    rows = join_results(docs, found, key=_short_key()).select("row", F.col("row.text").alias("text"), "covered")
+    rows = join_results(docs, found, key=_match_key()).select("row", F.col("row.text").alias("text"), "covered")
     schema = rows.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
     return rows.mapInArrow(_strip, schema)
 

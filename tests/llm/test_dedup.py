@@ -156,3 +156,31 @@ def test_odd_tables(spark, report):
     assert report(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = [(None, "some text here", None, None, 1, "x"), (None, None, None, None, 1, "x"), (4, "some text here", None, None, 1, "x"), (4, "some text here", None, None, 1, "x")]
     assert report(spark.createDataFrame(odd, SCHEMA)).count() == 4
+
+
+def test_rows_without_an_id_are_told_apart_by_text(spark):
+    """Made-up rows without ids: shared lines count, and only words of a repeated passage go."""
+    job_session(spark)
+    lined = [(None, f"own {k}\nshared") for k in range(12)]
+    out = line_dedup.line_report(spark.createDataFrame(lined, "doc_id long, text string")).collect()
+    assert {(r.n_lines, r.n_dropped) for r in out} == {(2, 1)}
+    passage = " ".join(f"p{k}" for k in range(25))
+    texts = [" ".join(f"t{k}x{i}" for i in range(30)) for k in range(3000)] + [f"first {passage}", f"second {passage} end"]
+    report = substring_dedup.passage_report(spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string"))
+    assert sorted(r.n_removed for r in report.where("n_removed > 0").collect()) == [25]
+
+
+def test_a_large_group_of_copies(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.concat(F.lit("text "), (F.col("id") / 6).cast("int"))).alias("text"))
+    out = exact_dedup.mark_duplicates(rows.repartition(9))
+    assert {tuple(r) for r in out.where("text_sha256 = '%s'" % sha("same")).select("keep_id", "group_size").distinct().collect()} == {(0, 2000)}
+    assert out.count() == 6000 and out.where("kept").count() == out.select("text_sha256").distinct().count()
+
+
+@pytest.mark.parametrize("report", [line_dedup.line_report, exact_dedup.mark_duplicates, substring_dedup.passage_report])
+def test_very_long_texts(spark, report):
+    """A text of twelve million characters passes whole."""
+    job_session(spark)
+    long = " ".join(f"w{k}" for k in range(1_500_000))
+    out = report(spark.createDataFrame([(1, "short"), (2, long)], "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in out) == [1, 2]

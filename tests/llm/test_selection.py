@@ -70,7 +70,7 @@ def test_benchmark_items(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size", [8, 14, 16, 20, 23, 27, 40, 60])
+@pytest.mark.parametrize("size", [7, 8, 14, 16, 20, 23, 27, 40, 60])
 def test_benchmark_items_at_the_bound(size):
     """Items of every size are found with the full 15% of their words edited."""
     rng = random.Random(size)
@@ -87,7 +87,7 @@ def test_benchmark_items_at_the_bound(size):
 
 
 def test_short_benchmark_items():
-    """Items under eight words are found within running text, word for word, and not across two texts."""
+    """Items of few words are found within running text, word for word, and not across two texts."""
     rng = random.Random(2)
     items = [" ".join(f"w{size}x{k}" for k in range(size)) for size in range(1, 8)]
     texts = [" ".join([*rng.choices("abcdefgh", k=20), item.upper() + ",", *rng.choices("abcdefgh", k=20)]) for item in items]
