@@ -17,11 +17,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,18 +200,26 @@ class LicenseModel:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _vectors(texts: list[str]) -> list:
-    words, starts = paragraph_words(pa.array(texts, pa.string()))
-    found = [np.concatenate(x) for x in zip(*_ngrams(words, starts), strict=True)]
-    features = (found[1] % np.uint64(FEATURES)).astype(np.int64)
-    table = pd.DataFrame({"row": found[0], "feature": features}).value_counts(sort=False).reset_index()
-    sizes = np.bincount(found[0], minlength=len(texts))
-    parts = dict(tuple(table.groupby("row")))
-    empty = table.iloc[:0]
-    return [
-        Vectors.sparse(FEATURES, (part := parts.get(row, empty)).feature.to_numpy(), part["count"].to_numpy() / np.sqrt(max(sizes[row], 1)))
-        for row in range(len(texts))
-    ]
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashed n-gram counts of each text, as the model weighs them."""
+    for batch in batches:
+        words, starts = paragraph_words(batch.column("text"))
+        rows, grams = (np.concatenate(x) for x in zip(*_ngrams(words, starts), strict=True))
+        places, counts = np.unique(rows * FEATURES + (grams % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
+        row = places // FEATURES
+        total = np.bincount(rows, minlength=batch.num_rows)
+        edges = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("label"),
+                pa.ListArray.from_arrays(edges, pa.array((places % FEATURES).astype(np.int32))),
+                pa.ListArray.from_arrays(edges, pa.array(counts / np.sqrt(total[row]))),
+            ],
+            names=["label", "places", "counts"],
+        )
+
+
+_sparse = F.udf(lambda places, counts: Vectors.sparse(FEATURES, places, counts), VectorUDT())
 
 
 def _variants(notice: str, fillers: list[str], rng: np.random.Generator) -> Iterator[str]:
@@ -248,8 +255,11 @@ def train_license_model(docs: DataFrame, sample: int = TRAINING_PARAGRAPHS) -> L
     rows = [(0.0, text) for text in known]
     for label, family in enumerate(NOTICES, 1):
         rows += [(float(label), text) for notice in NOTICES[family] for text in _variants(notice, plain, rng)]
-    table = docs.sparkSession.createDataFrame(list(zip([x[0] for x in rows], _vectors([x[1] for x in rows]), strict=True)), ["label", "features"])
-    fitted = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial").fit(table.coalesce(1))
+    counted = docs.sparkSession.createDataFrame(rows, "label double, text string").mapInArrow(
+        _features, "label double, places array<int>, counts array<double>"
+    )
+    table = counted.select("label", _sparse("places", "counts").alias("features"))
+    fitted = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial").fit(table)
     model = LicenseModel(families, fitted.coefficientMatrix.toArray().T.astype(np.float32).copy(), np.array(fitted.interceptVector))
     away = 1 - model.probabilities(*paragraph_words(pa.array(held, pa.string())))[:, 0]
     model.bar = max(0.5, float(np.quantile(away, 1 - FALSE_ALARMS)))
