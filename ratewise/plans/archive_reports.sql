@@ -88,3 +88,22 @@ priced as (
   qualify row_number() over (partition by asin order by crawled_timestamp desc nulls last, price desc) = 1)
 select asin, n_rows, n_reviews, avg_rating, label_counts, categories, price
 from stored join rated using (asin) join counted using (asin) left join priced using (asin);
+
+-- name: find_rating_shifts
+-- Per product: the day that best splits its reviews' ratings in two, with both means and the gain.
+with dated as (
+  select asin, title, rating, content,
+         cast(make_timestamp(cast(nullif(regexp_extract(regexp_extract(file_path, '[^/]*$'), '[0-9]{10}'), '') as bigint) * 1000000) as date) as day
+  from archived_reviews),
+reviews as (select asin, rating::double as stars, min(day) as day from dated where day is not null group by asin, title, rating, content),
+days as (select distinct asin, day from reviews),
+splits as (
+  select d.asin, d.day as shift_date,
+         count(*) filter (r.day < d.day) as n_before, count(*) filter (r.day >= d.day) as n_after,
+         avg(stars) filter (r.day < d.day) as avg_before, avg(stars) filter (r.day >= d.day) as avg_after
+  from days d join reviews r using (asin) group by all),
+gains as (
+  select *, round(n_before * n_after / (n_before + n_after) * (avg_after - avg_before) * (avg_after - avg_before), 9) as gain
+  from splits where n_before > 0)
+select * from gains where gain > 0
+qualify row_number() over (partition by asin order by gain desc, shift_date) = 1;
