@@ -229,13 +229,15 @@ def score_pending_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str):
-    """The rating model of the archive, found by its stored files; trained if there is none yet.
+    """The rating model of the archive, found by its files, their sizes and times; trained if there is none yet.
 
     A model is looked up only through its entry, which is written after the
     model is complete.
     """
-    files = "\n".join([data_dir, *sorted(_archive(spark, data_dir).inputFiles())])
-    entry = f"{storage.checkpoint_root(spark)}/saved-models/{hashlib.sha256(files.encode()).hexdigest()[:24]}"
+    files = _archive(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    stamp = files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    key = hashlib.sha256(f"{data_dir} {tuple(stamp)}".encode()).hexdigest()[:24]
+    entry = f"{storage.checkpoint_root(spark)}/saved-models/{key}"
     if not storage.is_complete(spark, entry):
         train, _ = _whole_split(spark, data_dir)
         path = model.save_model(model.train(model.rating_recipe(), train), storage.work_dir(spark, "models"))

@@ -76,6 +76,20 @@ def test_saved_models_score_alike(spark, tables):
     assert quality.f1 > quality.f1_majority
 
 
+def test_a_rewritten_archive_gets_a_new_model(spark, tables, monkeypatch):
+    """The model of an unchanged archive is loaded; one of other files under the same names is trained."""
+    folder, trained = storage.work_dir(spark, "rewritten"), []
+    monkeypatch.setattr(learn.model, "train", lambda *_: trained.append(1))
+    monkeypatch.setattr(learn.model, "save_model", lambda *_: "somewhere")
+    monkeypatch.setattr(learn.model, "load_model", lambda path: path)
+    rows = spark.read.parquet(f"{tables}/archived_reviews.parquet")
+    for n_rows, times_trained in ((20, 1), (None, 1), (40, 2)):
+        if n_rows:
+            rows.limit(n_rows).write.mode("overwrite").parquet(f"{folder}/archived_reviews.parquet")
+        assert learn._saved_model(spark, folder) == "somewhere"
+        assert len(trained) == times_trained
+
+
 def test_a_file_without_training_rows_keeps_its_row(spark, tables):
     found = {r.file_path: r for r in learn.refit_saved_recipe(spark, tables).collect()}
     assert list(found) and found[LONELY].n_train == 0 and all(r.same_as_fresh for r in found.values())
