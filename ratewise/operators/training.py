@@ -216,7 +216,7 @@ def stage_by_file(reviews: DataFrame, staging: str) -> DataFrame:
     # file is spread over the tasks that read it instead of landing in one.
     named = reviews.withColumn("version", version_text(F.col("file_path")))
     named.write.mode("overwrite").partitionBy("version").parquet(staging)
-    return reviews.sparkSession.read.parquet(staging)
+    return reviews.sparkSession.read.schema(named.schema).parquet(staging)
 
 
 def staged_rows(spark: SparkSession, staging: str, path: str) -> DataFrame:

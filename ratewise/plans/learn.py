@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text, times
-from ratewise.operators import insights, metrics, model, prepare, split, training, validation
+from ratewise.operators import incremental, insights, metrics, model, prepare, search, split, training, validation
 from ratewise.plans.common import JOB_NOW, table
 from ratewise.sources import exports, storage
 
@@ -245,6 +245,16 @@ def _saved_model(spark: SparkSession, data_dir: str):
     return model.load_model(spark.read.parquet(entry).first()["path"])
 
 
+def find_similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five archived reviews most like each pending comment, as a search index ranks them."""
+    return search.similar_reviews(_archive(spark, data_dir), table(spark, data_dir, "pending_comments"))
+
+
+def learn_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model that learns file after file, with its quality after each."""
+    return incremental.learn_files(spark, _archive(spark, data_dir), storage.work_dir(spark, "learned")).drop("version")
+
+
 def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file in flush order: reload the saved recipe, fit it, save it again under a new version.
 

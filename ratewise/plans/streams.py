@@ -16,7 +16,7 @@ from ratewise.operators import metrics, model, training
 from ratewise.plans.common import JOB_NOW, table, table_path
 from ratewise.schemas import MESSAGE_SCHEMA
 from ratewise.sources import storage
-from ratewise.streaming import retrain, review_stream
+from ratewise.streaming import retrain, review_stream, trend
 
 
 def read_review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,12 @@ def archive_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly reviews and ratings per category, kept up to date from the review topic."""
+    table(spark, data_dir, "review_log")
+    return trend.trend_stream(spark, table_path(data_dir, "review_log"), storage.work_dir(spark, "trend"), JOB_NOW)
+
+
 def retrain_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training service over the file-event topic: one cycle per event, in order."""
     work = storage.work_dir(spark, "retrain")
