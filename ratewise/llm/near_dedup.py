@@ -27,6 +27,7 @@ BAND_ROWS = 4  # 32 bands: a pair at the threshold is missed with probability 5e
 MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.2  # five standard errors of the estimate at the threshold
 PIVOT_ROUNDS = 2
+SALTS = 64  # tasks that may share the members of one bucket
 
 _PROBES = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
 
@@ -177,8 +178,7 @@ def near_duplicate_groups(docs: DataFrame, unnamed: bool = False) -> DataFrame:
     sets = stored(sets.select(*same_set, F.xxhash64("first.doc_id", "first.text_key").alias("node"), "first.doc_id", "first.text_key", "first.bands"), 50_000)
 
     members = sets.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(crowded, "bucket", "left_semi"))
+    members = stored(_with_totals(members, F.count("*").alias("n")).where("n > 1").select("bucket", "node"))
     involved = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
     texts = join_results(docs.select("doc_id", "text"), involved, "inner").select("node", F.col("row.text").alias("text"))
     texts = stored(texts.dropDuplicates(["node"]), 5_000)
@@ -194,8 +194,7 @@ def near_duplicate_groups(docs: DataFrame, unnamed: bool = False) -> DataFrame:
         else:
             # Texts with few shingles of their own are the likeliest partners of all others.
             rated = grouped.join(sizes, "node").withColumn("rank", -F.col("shared") / F.col("n_shingles"))
-        pivots = rated.groupBy("bucket").agg(F.min(F.struct("rank", "node", "component")).alias("p"))
-        tries = grouped.join(pivots, "bucket").where(F.col("component") != F.col("p.component"))
+        tries = _with_totals(rated, F.min(F.struct("rank", "node", "component")).alias("p")).where(F.col("component") != F.col("p.component"))
         pairs = tries.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("p.rank", "p.node")).alias("p")).select("a", F.col("p.node").alias("b"))
         found = stored(_confirmed(stored(pairs, 5_000), sets, texts))
         links = found if links is None else links.unionByName(found)
@@ -222,6 +221,18 @@ def near_duplicate_groups(docs: DataFrame, unnamed: bool = False) -> DataFrame:
     )
 
 
+def _with_totals(members: DataFrame, *totals: Column) -> DataFrame:
+    """Bucket members with aggregates over their bucket.
+
+    Members are also dealt by a salt, and a bucket's totals go to each salt
+    that its members have.  So no task gets all members of a large bucket.
+    """
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
+    found = salted.groupBy("bucket").agg(*totals, F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    return salted.join(found.withColumn("salt", F.explode(used)).drop("salts"), ["bucket", "salt"]).drop("salt")
+
+
 def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
     """Bucket members with their components, of buckets that still hold more than one."""
     placed = members.join(components, "node", "left")
@@ -229,8 +240,7 @@ def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _across(grouped: DataFrame) -> DataFrame:
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    return grouped.join(mixed, "bucket", "left_semi")
+    return _with_totals(grouped, F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").drop("low", "high")
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,10 +265,9 @@ def _linkable(grouped: DataFrame, sizes: DataFrame) -> DataFrame:
     No partner has a node's own shingles.  So the shared ones bound the
     similarity to any partner, given the least size that it can have.
     """
-    sized = grouped.join(sizes, "node")
-    least = sized.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
+    sized = _with_totals(grouped.join(sizes, "node"), F.min("n_shingles").alias("least"))
     partner = F.greatest(F.col("n_shingles") * SIMILARITY, F.col("least"))
-    able = sized.join(least, "bucket").where((1 + SIMILARITY) * F.col("shared") >= SIMILARITY * (F.col("n_shingles") + partner))
+    able = sized.where((1 + SIMILARITY) * F.col("shared") >= SIMILARITY * (F.col("n_shingles") + partner))
     return _across(able.select("bucket", "node", "component"))
 
 
@@ -270,12 +279,11 @@ def _rare_shingle_pairs(grouped: DataFrame, sizes: DataFrame, texts: DataFrame)
     Shingles that all copies of a text share are not among the rarest of a
     node outside their component, so a large group makes few pairs.
     """
-    sized = grouped.join(sizes, "node")
-    least = sized.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
-    nodes = sized.join(least, "bucket").groupBy("node", "component", "n_shingles").agg(F.min("least").alias("least"))
+    sized = _with_totals(grouped.join(sizes, "node"), F.min("n_shingles").alias("least"))
+    nodes = sized.groupBy("node", "component", "n_shingles").agg(F.min("least").alias("least"))
     shingles = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, shingle long")
-    shingles = stored(shingles)
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shingles = stored(shingles.withColumnRenamed("shingle", "bucket"))
+    common = _with_totals(shingles, F.count("*").alias("n")).where("n > 1")
     by_node = Window.partitionBy("node")
     own = F.col("n_shingles") - F.count("*").over(by_node)
     partner = F.greatest(F.col("n_shingles") * SIMILARITY, F.col("least"))
@@ -285,11 +293,10 @@ def _rare_shingle_pairs(grouped: DataFrame, sizes: DataFrame, texts: DataFrame)
         return F.col(own) - F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(own) + other) - 1e-6) + 1
 
     rare = (
-        shingles.join(common, "shingle")
-        .join(nodes, "node")
-        .withColumn("place", own + F.row_number().over(by_node.orderBy("n", "shingle")))
+        common.join(nodes, "node")
+        .withColumn("place", own + F.row_number().over(by_node.orderBy("n", "bucket")))
         .where(F.col("place") <= reach("n_shingles", partner))
-        .select(F.col("shingle").alias("bucket"), "node", "component", "n_shingles", "place")
+        .select("bucket", "node", "component", "n_shingles", "place")
     )
     rare = stored(_across(rare))
     near = (F.col("x.place") <= reach("x.n_shingles", F.col("y.n_shingles"))) & (F.col("y.place") <= reach("y.n_shingles", F.col("x.n_shingles")))
