@@ -100,3 +100,12 @@ def test_files_come_in_order_of_their_flush_time(spark):
     names = ["/a/reviews.1772704900.avro", "/b/reviews.1772704800.avro", "/a/odd.avro", "/a/reviews.1772704800.avro"]
     rows = spark.createDataFrame([(name,) for name in names * 2], "file_path string")
     assert list(training.files_in_order(rows)) == [names[3], names[1], names[0], names[2]]
+
+
+def test_the_classifier_sees_only_terms_that_tell_rows_apart(spark):
+    rows = spark.createDataFrame([(5, ["lamp", "good"]), (1, ["lamp", "bad"]), (5, ["lamp", "good"])], "rating int, process array<string>")
+    fitted = model.rating_recipe().fit(rows)
+    assert (fitted.stages[-1].numFeatures, model.n_features(fitted)) == (2, 1 << 18)
+    assert [r.prediction for r in model.predict_ratings(fitted, rows).collect()] == [5, 1, 5]
+    alike = model.rating_recipe().fit(rows.filter("rating = 5"))
+    assert [r.prediction for r in model.predict_ratings(alike, rows).collect()] == [5, 5, 5]
