@@ -76,14 +76,13 @@ def learn_files(spark: SparkSession, reviews: DataFrame, work: str) -> DataFrame
         reports = _reports(spark, work)
         last = reports.orderBy(F.col("version_no").desc()).first()
         reviews = reviews.join(reports.select("file_path"), "file_path", "left_anti")
-    staged = f"{storage.work_dir(spark, 'files')}/by_file"
-    new = training.stage_by_file(reviews, staged)
+    new = training.stage_by_file(reviews, storage.work_dir(spark, "files"))
     previous, number, seen = (last["version"], last["version_no"], last["n_seen"]) if last else (None, 0, 0)
     order = times.file_epoch(F.col("file_path")).asc_nulls_first()
     for row in new.select("file_path").distinct().orderBy(order, "file_path").toLocalIterator():
         path, version = row["file_path"], training.version_name(row["file_path"])
         number += 1
-        train, test = training.split_and_prepare(training.staged_rows(spark, staged, path))
+        train, test = training.staged_parts(new, path)
         known = spark.read.parquet(f"{work}/versions/{previous}/sums") if previous else None
         at = f"{work}/versions/{version}"
         add_up(known, train).write.mode("overwrite").parquet(f"{at}/sums")

@@ -18,7 +18,6 @@ Files that are in order aren't touched, so a second repair changes nothing.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,23 +118,19 @@ def repair_indices(spark: SparkSession, root: str, work: str, now: int, parallel
 
 
 def _train_missing(spark: SparkSession, files: DataFrame, root: str, work: str, now: int, parallelism: int) -> None:
-    """Run the training cycle of each file with missing documents, read from its archive path; a few at a time."""
+    """Run the training cycle of each file with missing documents, read from its archive path."""
 
     def missing():
         parent = None
         for row in files.orderBy(times.file_epoch(F.col("file_path")).asc_nulls_last(), "file_path").toLocalIterator():
             if row["missing"]:
-                yield row["file_path"], row["segment"], parent
+                yield training.Cycle(row["file_path"], row["segment"], parent)
             parent = row["segment"]
 
-    def train(job: tuple[str, str, str | None]) -> None:
-        path, version, parent = job
-        rows = archive.read_archive_file(spark, root + path).withColumn("file_path", F.lit(path))
-        training.run_cycle(spark, rows, path, now, work, version, parent)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for jobs in batched(missing(), training.FILES_AT_ONCE):
-            list(pool.map(train, jobs))
+    for cycles in batched(missing(), archive.FILES_AT_ONCE):
+        rows = archive.read_archive_files(spark, {cycle.path: root + cycle.path for cycle in cycles})
+        staged = training.stage_by_file(rows, storage.work_dir(spark, "missing"))
+        training.run_cycles(spark, staged, cycles, now, work, parallelism=parallelism)
 
 
 def announced(files: DataFrame, events: DataFrame) -> DataFrame:
