@@ -154,3 +154,20 @@ def test_a_broker_gets_no_event_twice(spark, monkeypatch):
         run()
     assert run() and not run()
     assert sent == [b"/a", b"/b"]
+
+
+def test_whole_archive_fits_run_one_at_a_time(spark, tables, monkeypatch):
+    """The driver has room for the optimizer of one fit, however many folds there are."""
+    running, most, fit = [], [], learn.model.Pipeline.fit
+
+    def counted(self, *args):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return fit(self, *args)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(learn.model.Pipeline, "fit", counted)
+    assert learn.find_contradicting_ratings(spark, tables).count() == 61
+    assert len(most) == 5 and max(most) == 1
