@@ -72,7 +72,7 @@ def _stored(spark: SparkSession, sink: str) -> DataFrame:
     return exports.read_documents(spark, sink, prediction=True) if storage.exists(spark, sink) else exports.no_documents(spark)
 
 
-def repair_indices(spark: SparkSession, root: str, work: str, now: int, parallelism: int = 4) -> DataFrame:
+def repair_indices(spark: SparkSession, root: str, work: str, now: int) -> DataFrame:
     """Make the indices of ``work`` hold one document per row of the archive under ``root``.
 
     Returns one row per archive file: n_rows, its documents in both its
@@ -95,7 +95,7 @@ def repair_indices(spark: SparkSession, root: str, work: str, now: int, parallel
     files.write.parquet(f"{notes}/files")
     files = spark.read.parquet(f"{notes}/files")
 
-    _train_missing(spark, files.filter("file_path is not null"), root, work, now, parallelism)
+    _train_missing(spark, files.filter("file_path is not null"), root, work, now)
     trimmed = files.filter("surplus and not missing").select("segment")
     if not trimmed.isEmpty():
         over = _stored(spark, sink).join(trimmed, "segment", "left_semi")
@@ -117,7 +117,7 @@ def repair_indices(spark: SparkSession, root: str, work: str, now: int, parallel
     )
 
 
-def _train_missing(spark: SparkSession, files: DataFrame, root: str, work: str, now: int, parallelism: int) -> None:
+def _train_missing(spark: SparkSession, files: DataFrame, root: str, work: str, now: int) -> None:
     """Run the training cycle of each file with missing documents, read from its archive path."""
 
     def missing():
@@ -130,7 +130,7 @@ def _train_missing(spark: SparkSession, files: DataFrame, root: str, work: str,
     for cycles in batched(missing(), archive.FILES_AT_ONCE):
         rows = archive.read_archive_files(spark, {cycle.path: root + cycle.path for cycle in cycles})
         staged = training.stage_by_file(rows, storage.work_dir(spark, "missing"))
-        training.run_cycles(spark, staged, cycles, now, work, parallelism=parallelism)
+        training.run_cycles(spark, staged, cycles, now, work)
 
 
 def announced(files: DataFrame, events: DataFrame) -> DataFrame:
