@@ -48,3 +48,19 @@ def test_files_without_training_rows(spark):
     row = incremental.learn_files(spark, single, storage.work_dir(spark, "learn-none")).first()
     assert (row.n_train, row.n_test, row.n_seen, row.f1, row.f1_majority) == (0, 1, 0, None, None)
     assert incremental.learn_files(spark, single.limit(0), storage.work_dir(spark, "learn-empty")).isEmpty()
+
+
+def test_more_files_are_learned_in_the_same_jobs(spark):
+    """Only the threads that save the models, whose jobs aren't in this group, do more for more files."""
+
+    def jobs(n_files):
+        spark.sparkContext.setJobGroup(group := f"learning {n_files} files", "")
+        learned = incremental.learn_files(spark, _reviews(spark, *map(DAY.format, range(1, n_files + 1))), storage.work_dir(spark, "learn-many"))
+        assert learned.count() == n_files
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        few, many = jobs(2), jobs(8)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < many <= few + 5
