@@ -1,5 +1,6 @@
 """Tokens, stop words and stems."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ratewise.functions import stemmer, text
@@ -67,3 +68,11 @@ def test_prepared_tokens_and_labels(spark):
     assert rows[0]["rating"] == 4
     assert rows[1]["process"] == []
     assert rows[2]["rating"] is None
+
+
+def test_each_distinct_token_of_a_batch_is_stemmed_once(monkeypatch):
+    asked = []
+    monkeypatch.setattr(prepare, "stem", lambda token: asked.append(token) or token[:3])
+    lists = pa.array([["dropped"], ["loved", "lamp", "loved"], None, [], ["lamp"]])[1:]
+    assert prepare.stem_token_arrays.func(lists).to_pylist() == [["lov", "lam", "lov"], [], [], ["lam"]]
+    assert sorted(asked) == ["lamp", "loved"]
